@@ -34,6 +34,17 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The context's checkpoint folder, set from the shared root if it has none."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = shared_root(spark) + "/checkpoints"
+    sc.setCheckpointDir(folder)
+    return folder
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder path for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/clickstats/{job}/{uuid.uuid4().hex}"
