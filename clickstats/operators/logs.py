@@ -168,20 +168,22 @@ def clean_columns(time: Column, url: Column, traffic: Column, ip: Column,
 
 def clean_hits(fields: DataFrame, lookup: RangeLookup, prefix: str = DEFAULT_PREFIX,
                time: str = "_f_time", url: str = "_f_url", traffic: str = "_f_traffic",
-               ip: str = "_f_ip") -> DataFrame:
+               ip: str = "_f_ip", keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean eight-column hits from rows already past ``keep_line``.
 
     Rows that fail parsing become the sentinel ``('', '', 0, 0, '', '', '', '')``.
     Good rows get the city of the range holding their address, else 'unknown'.
+    ``keep`` names input columns carried through in front of the hit columns.
     """
     bad, cols = clean_columns(F.col(time), F.col(url), F.col(traffic), F.col(ip), prefix)
-    staged = fields.select(bad.alias("_bad"), *[c.alias(k) for k, c in cols.items()])
+    staged = fields.select(*keep, bad.alias("_bad"), *[c.alias(k) for k, c in cols.items()])
     located = with_range_value(
         staged, F.when(~F.col("_bad"), ipv4_number(F.col("ip"))), lookup, "_rcity",
         missing=F.lit(UNKNOWN_CITY),
     )
     empty, zero = F.lit(""), F.lit(0).cast("bigint")
     return located.select(
+        *keep,
         F.when(F.col("_bad"), empty).otherwise(F.col("url")).alias("url"),
         F.when(F.col("_bad"), empty).otherwise(F.col("cmsType")).alias("cmsType"),
         F.when(F.col("_bad"), zero).otherwise(F.col("cmsId")).alias("cmsId"),
