@@ -160,3 +160,23 @@ def lines_with_city(lines: DataFrame, lookup: RangeLookup, how: str = "left") ->
     if how == "inner":
         joined = joined.where(F.col("city").isNotNull())
     return joined.select("value", "ip", "city")
+
+
+def device_file_stream(spark, root: str, fmt: str = "parquet", files_per_batch: int = 1) -> DataFrame:
+    """Device reading files (CSV, JSON Lines or Parquet) under ``arrival_day=``
+    folders as a stream with a declared schema; the folder value becomes the
+    ``arrival_day`` column.  Timestamps in text formats carry microseconds."""
+    reader = (spark.readStream.format(fmt).schema(DEVICE_SCHEMA + ", arrival_day STRING")
+              .option("maxFilesPerTrigger", files_per_batch))
+    if fmt in ("csv", "json"):
+        reader = reader.option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
+    return reader.load(root)
+
+
+def log_line_stream(spark, root: str, files_per_batch: int = 1) -> DataFrame:
+    """Rolled log files (``<collector>/<file>``, plain or gzip) as a stream of lines."""
+    return (spark.readStream.schema("value STRING").option("maxFilesPerTrigger", files_per_batch)
+            .text(root.rstrip("/") + "/*/*"))
+
+
+TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
