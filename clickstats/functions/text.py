@@ -19,7 +19,7 @@ def split_keep_inner(col: Column | str, sep: str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     pat = re.escape(sep)
-    stripped = F.regexp_replace(c, f"(?:{pat})+$", "")
+    stripped = F.regexp_replace(c, f"(?:{pat})+\\z", "")
     return (
         F.when(c.isNull(), F.lit(None))
         .when((stripped == "") & (c != ""), F.array().cast("array<string>"))

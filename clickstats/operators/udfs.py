@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf, udtf
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 _DOTTED = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
 
@@ -33,12 +34,12 @@ def ip_numbers(ips: pd.Series) -> pd.Series:
     return value.where(ok).astype("Int64")
 
 
-@pandas_udf("bigint")
+@pandas_udf(LongType())
 def ip_number_udf(ips: pd.Series) -> pd.Series:
     return ip_numbers(ips)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def mean_merge_udf(sums: pd.Series, counts: pd.Series) -> float:
     """Merge partial (sum, count) states into a mean; null when no values."""
     n = counts.sum()
@@ -107,7 +108,7 @@ def partial_means(df: DataFrame, key: str, value: str) -> DataFrame:
     )
 
 
-@udtf(returnType="idx INT, segment STRING")
+@udtf(returnType=StructType([StructField("idx", IntegerType()), StructField("segment", StringType())]))
 class UrlSegments:
     """Path segments after a site prefix: trailing empty segments dropped,
     inner empty ones kept; no rows when the prefix is absent."""
