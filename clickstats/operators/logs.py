@@ -60,12 +60,15 @@ def format_fields(lines: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     A line is accepted with at least 12 tokens and a URL token of two or more
     characters (the quotes that are stripped).
     """
-    tokens = raw_tokens(F.col("value"))
+    cols = lines.columns
+    # The token array is its own projection so it is split once per line.
+    tok = lines.select("*", raw_tokens(F.col("value")).alias("_tok"))
+    tokens = F.col("_tok")
     url_tok = F.get(tokens, 11)
     accepted = F.coalesce((F.size(tokens) >= 12) & (F.length(url_tok) >= 2), F.lit(False))
     ts = parse_log_time(raw_time_text(tokens))
-    return lines.select(
-        "*",
+    return tok.select(
+        *cols,
         accepted.alias("accepted"),
         F.when(accepted, wall_clock_text(ts, zone)).alias("time"),
         F.when(accepted, F.substr(url_tok, F.lit(2), F.length(url_tok) - 2)).alias("url"),
@@ -107,6 +110,13 @@ def field_count(time: Column, url: Column, traffic: Column, ip: Column) -> Colum
     return n
 
 
+def keep_formatted(url: Column, ip: Column) -> Column:
+    """``keep_line`` for freshly formatted fields: their time is never empty,
+    so the line has four fields exactly when the IP is not empty.  Not reading
+    the time keeps its parsing out of the pushed-down filter."""
+    return F.coalesce((ip != "") & (F.length(url) > 10), F.lit(False))
+
+
 def keep_line(nfields: Column, url: Column) -> Column:
     """More than three fields and a URL longer than ten characters."""
     return F.coalesce((nfields > 3) & (F.length(url) > 10), F.lit(False))
@@ -118,20 +128,29 @@ def valid_lines(lines: DataFrame) -> DataFrame:
     return lines.where(keep_line(F.coalesce(F.size(fields), F.lit(0)), F.get(fields, 1)))
 
 
-def content_parts(url: Column, prefix: str = DEFAULT_PREFIX) -> dict[str, Column]:
-    """Content path pieces of a URL.
+def with_segments(df: DataFrame, url: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Add ``_segs``, the URL's content path split on '/', as its own projection
+    so the split runs once per row however often the parts are used.
 
-    ``cms`` starts right after the first occurrence of ``prefix``; when the
+    The path starts right after the first occurrence of ``prefix``; when the
     prefix is absent it starts at 0-based offset ``len(prefix) - 1`` (the offset
     an absent match of -1 plus the prefix length gives).
     """
+    pos = F.instr(F.col(url), prefix)
+    start = F.when(pos > 0, pos + len(prefix)).otherwise(F.lit(len(prefix)))
+    return df.withColumn("_segs", split_keep_inner(F.substr(F.col(url), start), "/"))
+
+
+def content_parts(url: Column, prefix: str = DEFAULT_PREFIX,
+                  segs: Column | None = None) -> dict[str, Column]:
+    """Content type and id pieces of a URL, from ``with_segments``' column."""
     pos = F.instr(url, prefix)
     has_prefix = F.coalesce(pos > 0, F.lit(False))
     fallback = len(prefix) - 1
     short = F.coalesce(~has_prefix & (F.length(url) < fallback), F.lit(False))
-    start = F.when(has_prefix, pos + len(prefix)).otherwise(F.lit(fallback + 1))
-    cms = F.substr(url, start)
-    segs = split_keep_inner(cms, "/")
+    if segs is None:
+        start = F.when(has_prefix, pos + len(prefix)).otherwise(F.lit(fallback + 1))
+        segs = split_keep_inner(F.substr(url, start), "/")
     two = F.coalesce(F.size(segs) >= 2, F.lit(False))
     seg1 = F.get(segs, 1)
     return {
@@ -145,9 +164,9 @@ def content_parts(url: Column, prefix: str = DEFAULT_PREFIX) -> dict[str, Column
 
 
 def clean_columns(time: Column, url: Column, traffic: Column, ip: Column,
-                  prefix: str = DEFAULT_PREFIX) -> tuple[Column, dict[str, Column]]:
+                  prefix: str = DEFAULT_PREFIX, segs: Column | None = None) -> tuple[Column, dict[str, Column]]:
     """Columns of a parsed hit and the flag that turns it into a sentinel row."""
-    parts = content_parts(url, prefix)
+    parts = content_parts(url, prefix, segs)
     bad = (
         ~is_int_text(traffic)
         | ~parts["id_ok"]
@@ -175,7 +194,8 @@ def clean_hits(fields: DataFrame, lookup: RangeLookup, prefix: str = DEFAULT_PRE
     Good rows get the city of the range holding their address, else 'unknown'.
     ``keep`` names input columns carried through in front of the hit columns.
     """
-    bad, cols = clean_columns(F.col(time), F.col(url), F.col(traffic), F.col(ip), prefix)
+    fields = with_segments(fields, url, prefix)
+    bad, cols = clean_columns(F.col(time), F.col(url), F.col(traffic), F.col(ip), prefix, F.col("_segs"))
     staged = fields.select(*keep, bad.alias("_bad"), *[c.alias(k) for k, c in cols.items()])
     located = with_range_value(
         staged, F.when(~F.col("_bad"), ipv4_number(F.col("ip"))), lookup, "_rcity",
@@ -209,8 +229,7 @@ def ingest_raw(lines: DataFrame, lookup: RangeLookup, zone: str = DEFAULT_ZONE,
     trip: an empty IP is a trailing empty field, so the line drops.
     """
     f = format_fields(lines, zone).where("accepted")
-    kept = f.where(keep_line(field_count(F.col("time"), F.col("url"), F.col("traffic"), F.col("ip")),
-                             F.col("url")))
+    kept = f.where(keep_formatted(F.col("url"), F.col("ip")))
     return clean_hits(kept, lookup, prefix, "time", "url", "traffic", "ip")
 
 

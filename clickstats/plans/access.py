@@ -27,7 +27,7 @@ from clickstats.session import (
     new_run_dir, path_exists, read_table, stable_dir, table_path, unique_name,
 )
 from clickstats.sources.access import (
-    TEXT_SCHEMA, observed, read_clean, read_raw_lines, write_clean,
+    TEXT_SCHEMA, observed, read_clean, read_raw_lines, spread, write_clean,
 )
 
 DEFAULT_REPORT_DAY = "20240310"
@@ -42,8 +42,8 @@ def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def formatted_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema("value STRING, file_name STRING").parquet(
-        table_path(folder, "formatted_lines"))
+    return spread(spark.read.schema("value STRING, file_name STRING").parquet(
+        table_path(folder, "formatted_lines")))
 
 
 # ------------------------------------------------------------ format step
@@ -199,8 +199,7 @@ def run_ingest(spark: SparkSession, lines: DataFrame, lookup: RangeLookup, out_p
         lines_read=F.count(F.lit(1)),
         rejected=F.count(F.when(~F.col("accepted"), 1)),
     )
-    kept = f.where("accepted").where(logs.keep_line(
-        logs.field_count(F.col("time"), F.col("url"), F.col("traffic"), F.col("ip")), F.col("url")))
+    kept = f.where("accepted").where(logs.keep_formatted(F.col("url"), F.col("ip")))
     clean = logs.clean_hits(kept, lookup, prefix, "time", "url", "traffic", "ip")
     clean, cobs = observed(
         clean, "ingest_clean",

@@ -74,8 +74,7 @@ def clean_log_records(records: DataFrame, lookup: RangeLookup, zone: str = DEFAU
     lines = records.where(F.col("topic") == topic).select(
         "partition", "offset", utf8_text(F.col("value")).alias("value")).where(F.col("value").isNotNull())
     f = logs.format_fields(lines, zone).where("accepted")
-    kept = f.where(logs.keep_line(
-        logs.field_count(F.col("time"), F.col("url"), F.col("traffic"), F.col("ip")), F.col("url")))
+    kept = f.where(logs.keep_formatted(F.col("url"), F.col("ip")))
     return logs.clean_hits(kept, lookup, prefix, "time", "url", "traffic", "ip",
                            keep=("partition", "offset"))
 
