@@ -233,8 +233,9 @@ FROM device_events GROUP BY device"""
 
 DEVICE_LATEST_STATE_SQL = """
 SELECT device, count(*) AS readings,
-       arg_max(event_time, (event_time, arrival_time, guid)) AS last_event_time,
-       arg_max(signal, (event_time, arrival_time, guid)) AS last_signal
+       max(event_time) AS last_event_time,
+       arg_max(struct_pack(s := signal), (event_time, arrival_time, guid,
+               coalesce(CASE WHEN isnan(signal) THEN 'inf'::DOUBLE ELSE signal END, '-inf'::DOUBLE))).s AS last_signal
 FROM device_events GROUP BY device"""
 
 TOPIC_PARTITION_PROGRESS_SQL = """

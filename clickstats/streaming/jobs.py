@@ -93,13 +93,15 @@ def first_arrivals(events: DataFrame, keys: list[str], watermark: str | None = N
 
 def device_state_updates(events: DataFrame) -> DataFrame:
     """Per device, user-defined state updated by each batch: reading count and
-    the latest reading (greatest event time, then arrival time, then guid).
+    the latest reading (greatest event time, then arrival time, then guid; among
+    readings equal in all three, a present signal before a missing one, then
+    the larger signal, NaN largest).
 
     The group's rows arrive as a stream of Arrow-sized chunks and are folded
     chunk by chunk, so a very busy device is never held in memory at once.
     """
     state_schema = ("readings LONG, last_event_time TIMESTAMP, last_arrival TIMESTAMP, "
-                    "last_guid STRING, last_signal DOUBLE, last_signal_null BOOLEAN")
+                    "last_guid STRING, last_signal DOUBLE, last_signal_null BOOLEAN, last_key DOUBLE")
     out_schema = "device STRING, readings LONG, last_event_time TIMESTAMP, last_signal DOUBLE"
 
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -109,25 +111,28 @@ def device_state_updates(events: DataFrame) -> DataFrame:
             n, best = 0, None
         for pdf in chunks:
             n += len(pdf)
-            top = pdf.sort_values(["event_time", "arrival_time", "guid"], ascending=False,
-                                  na_position="first").iloc[0]
-            cand = (top["event_time"], top["arrival_time"], top["guid"],
+            top = pdf.sort_values(["event_time", "arrival_time", "guid", "_sig_key"],
+                                  ascending=False).iloc[0]
+            cand = (top["event_time"], top["arrival_time"], top["guid"], float(top["_sig_key"]),
                     None if bool(top["_signal_null"]) else float(top["signal"]))
-            if best is None or cand[:3] > best[:3]:
+            if best is None or cand[:4] > best[:4]:
                 best = cand
-        state.update((n, best[0], best[1], best[2], best[3], best[3] is None))
+        state.update((n, best[0], best[1], best[2], best[4], best[4] is None, best[3]))
         yield pd.DataFrame({"device": [key[0]], "readings": [n], "last_event_time": [best[0]],
-                            "last_signal": [best[3]]})
+                            "last_signal": [best[4]]})
 
+    # Ordering key for the signal: missing lowest, NaN highest.
+    sig_key = F.coalesce(F.when(F.isnan("signal"), F.lit(float("inf"))).otherwise(F.col("signal")),
+                         F.lit(float("-inf")))
     flagged = events.select("device", "guid", "signal", "event_time", "arrival_time",
-                            F.col("signal").isNull().alias("_signal_null"))
+                            F.col("signal").isNull().alias("_signal_null"), sig_key.alias("_sig_key"))
     return flagged.groupBy("device").applyInPandasWithState(
         update, out_schema, state_schema, "update", GroupStateTimeout.NoTimeout)
 
 
 def _state_best(row: tuple) -> tuple:
-    readings, ev, arr, guid, signal, signal_null = row
-    return int(readings), (pd.Timestamp(ev), pd.Timestamp(arr), guid, None if signal_null else signal)
+    readings, ev, arr, guid, signal, signal_null, key = row
+    return int(readings), (pd.Timestamp(ev), pd.Timestamp(arr), guid, key, None if signal_null else signal)
 
 
 def device_totals(events: DataFrame) -> DataFrame:
