@@ -32,6 +32,16 @@ UNKNOWN_CITY = "unknown"
 
 # ---------------------------------------------------------------- format step
 
+def once(expr: Column, name: str) -> Column:
+    """``expr`` as column ``name``, produced by a generator.
+
+    Catalyst copies a projected expression into every filter it pushes below
+    the projection; a generator's output cannot be pushed through, so an
+    expensive split made this way runs once per row, after any repartition.
+    """
+    return F.inline(F.array(F.struct(expr.alias(name))))
+
+
 def raw_tokens(value: Column) -> Column:
     return split_keep_inner(value, " ")
 
@@ -61,8 +71,7 @@ def format_fields(lines: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     characters (the quotes that are stripped).
     """
     cols = lines.columns
-    # The token array is its own projection so it is split once per line.
-    tok = lines.select("*", raw_tokens(F.col("value")).alias("_tok"))
+    tok = lines.select("*", once(raw_tokens(F.col("value")), "_tok"))
     tokens = F.col("_tok")
     url_tok = F.get(tokens, 11)
     accepted = F.coalesce((F.size(tokens) >= 12) & (F.length(url_tok) >= 2), F.lit(False))
@@ -91,9 +100,10 @@ def formatted_text(formatted: DataFrame) -> Column:
 
 def formatted_fields(lines: DataFrame) -> DataFrame:
     """Split formatted text lines into their tab fields and the field count."""
-    fields = split_keep_inner(F.col("value"), "\t")
-    return lines.select(
-        "*",
+    split = lines.select("*", once(split_keep_inner(F.col("value"), "\t"), "_fields"))
+    fields = F.col("_fields")
+    return split.select(
+        *lines.columns,
         F.coalesce(F.size(fields), F.lit(0)).alias("_nfields"),
         F.get(fields, 0).alias("_f_time"),
         F.get(fields, 1).alias("_f_url"),
@@ -138,7 +148,7 @@ def with_segments(df: DataFrame, url: str, prefix: str = DEFAULT_PREFIX) -> Data
     """
     pos = F.instr(F.col(url), prefix)
     start = F.when(pos > 0, pos + len(prefix)).otherwise(F.lit(len(prefix)))
-    return df.withColumn("_segs", split_keep_inner(F.substr(F.col(url), start), "/"))
+    return df.select("*", once(split_keep_inner(F.substr(F.col(url), start), "/"), "_segs"))
 
 
 def content_parts(url: Column, prefix: str = DEFAULT_PREFIX,

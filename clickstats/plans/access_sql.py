@@ -151,3 +151,80 @@ UNION_HITS_SQL = (
     _RAW_HITS + "\nSELECT * FROM hits UNION ALL ("
     + "WITH " + _KEPT_FROM_TEXT + "," + _CLEAN + "\nSELECT * FROM hits)"
 )
+
+# Raw line tokens, for the time-normalizing job.
+_RAW_TOKENS = r"""
+raw AS (
+  SELECT value,
+         CASE WHEN value = '' THEN ['']
+              WHEN regexp_replace(value, ' +$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(value, ' +$', ''), ' ') END AS t
+  FROM access_lines
+)"""
+
+RAW_LOG_TIMES_SQL = "WITH " + _RAW_TOKENS + r""",
+r AS (SELECT value, CASE WHEN len(t) >= 5 THEN t[4] || ' ' || t[5] END AS raw_time FROM raw),
+p AS (SELECT *, coalesce(epoch_ms(try_strptime(raw_time, '[%d/%b/%Y:%H:%M:%S %z]')), 0) AS ms FROM r)
+SELECT value, raw_time,
+       strftime(make_timestamp((ms + 8 * 3600 * 1000) * 1000), '%Y-%m-%d %H:%M:%S') AS time,
+       ms AS epoch_ms
+FROM p"""
+
+# Kept formatted lines with their URL's content path pieces.
+_URL_PARTS = "WITH " + _KEPT_FROM_TEXT + r""",
+kv AS (SELECT value, f[1] AS time, f[2] AS url, f[3] AS traffic, f[4] AS ip
+       FROM lines WHERE len(f) > 3 AND length(f[2]) > 10),
+pre AS (SELECT *, instr(url, 'http://www.site.test/') AS pos FROM kv),
+cms AS (SELECT *, CASE WHEN pos > 0 THEN substr(url, pos + 21) ELSE substr(url, 21) END AS c FROM pre),
+segs AS (
+  SELECT *, CASE WHEN c = '' THEN ['']
+                 WHEN regexp_replace(c, '/+$', '') = '' THEN []::VARCHAR[]
+                 ELSE string_split(regexp_replace(c, '/+$', ''), '/') END AS s,
+         coalesce(regexp_full_match(traffic, '[+-]?[0-9]+') AND TRY_CAST(traffic AS BIGINT) IS NOT NULL, false)
+           AS traffic_ok
+  FROM cms
+),
+parts AS (
+  SELECT *, pos = 0 AND length(url) < 20 AS short,
+         len(s) < 2 OR coalesce(regexp_full_match(s[2], '[+-]?[0-9]+')
+                                AND TRY_CAST(s[2] AS BIGINT) IS NOT NULL, false) AS id_ok
+  FROM segs
+)"""
+
+URL_CONTENT_SQL = _URL_PARTS + """
+SELECT url,
+       CASE WHEN NOT short AND id_ok THEN (CASE WHEN len(s) >= 2 THEN s[1] ELSE '' END) END AS cmsType,
+       CASE WHEN NOT short AND id_ok THEN (CASE WHEN len(s) >= 2 THEN CAST(s[2] AS BIGINT) ELSE 0 END) END AS cmsId,
+       CASE WHEN short THEN 'short_url' WHEN NOT id_ok THEN 'bad_id' ELSE 'ok' END AS status
+FROM parts"""
+
+BAD_LINE_REASONS_SQL = _URL_PARTS + """
+SELECT value, reason FROM (
+  SELECT value,
+         CASE WHEN NOT traffic_ok THEN 'bad_traffic'
+              WHEN pos = 0 THEN 'foreign_url'
+              WHEN NOT id_ok THEN 'bad_id'
+              WHEN coalesce(length(time) < 10, true) THEN 'bad_time' END AS reason
+  FROM parts)
+WHERE reason IS NOT NULL"""
+
+CLEAN_LOAD_COUNTS_SQL = "WITH " + _KEPT_FROM_TEXT + "," + _CLEAN + """,
+per_day AS (SELECT day, count(*) AS rows_written FROM hits GROUP BY day),
+totals AS (
+  SELECT (SELECT count(*) FROM formatted_lines) AS lines_read,
+         (SELECT count(*) FROM formatted_lines) - (SELECT count(*) FROM hits) AS lines_dropped,
+         (SELECT count(*) FROM hits WHERE day = '') AS sentinel_rows,
+         (SELECT count(*) FROM hits WHERE day <> '' AND city = 'unknown') AS unknown_city
+)
+SELECT day, rows_written, lines_read, lines_dropped, sentinel_rows, unknown_city FROM per_day, totals"""
+
+IP_SESSIONS_SQL = _RAW_HITS + """,
+h AS (SELECT ip, strptime(time, '%Y-%m-%d %H:%M:%S') AS ts,
+             CASE WHEN cmsType = 'video' THEN cmsId END AS video
+      FROM hits WHERE ip <> ''),
+g AS (SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY ip ORDER BY ts) <= INTERVAL 30 minute
+                     THEN 0 ELSE 1 END AS brk FROM h),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY ip ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT ip, min(ts) AS session_start, max(ts) + INTERVAL 30 minute AS session_end,
+       count(*) AS hits, count(DISTINCT video) AS videos
+FROM s GROUP BY ip, sid"""

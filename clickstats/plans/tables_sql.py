@@ -247,3 +247,64 @@ EARLIEST_READING_PER_GUID_SQL = """
 SELECT guid, device, device_type, signal, event_time, arrival_time FROM (
   SELECT *, row_number() OVER (PARTITION BY guid ORDER BY arrival_time) AS k FROM device_events)
 WHERE k = 1"""
+
+MEMBER_RECORDS_SQL = "WITH " + _MEMBERS + """
+SELECT CASE WHEN j IS NULL THEN value END AS _corrupt_record,
+       CASE WHEN json_type(json_extract(j, '$.address')) = 'OBJECT'
+            THEN {'city': json_extract_string(j, '$.address.city'),
+                  'state': json_extract_string(j, '$.address.state')} END AS address,
+       json_extract_string(j, '$.age') AS age,
+       CAST(json_extract(j, '$.favorite_numbers') AS BIGINT[]) AS favorite_numbers,
+       CAST(json_extract_string(j, '$.id') AS BIGINT) AS id,
+       json_extract_string(j, '$.name') AS name,
+       CAST(json_extract_string(j, '$.salary') AS BIGINT) AS salary
+FROM member_lines"""
+
+MEMBER_FIELD_MAPS_SQL = "WITH " + _MEMBERS + """
+SELECT id, MAP {'name': name, 'age': age, 'salary': CAST(salary AS VARCHAR)} AS fields
+FROM members WHERE ok"""
+
+COGROUPED_NAMES_SQL = _MEMBER_STUDENT + """,
+sn AS (SELECT id, list_sort(list(student_name) FILTER (WHERE student_name IS NOT NULL)) AS student_names
+       FROM s WHERE id IS NOT NULL GROUP BY id),
+mn AS (SELECT id, list_sort(list(member_name) FILTER (WHERE member_name IS NOT NULL)) AS member_names
+       FROM m WHERE id IS NOT NULL GROUP BY id)
+SELECT coalesce(sn.id, mn.id) AS id, coalesce(student_names, []::VARCHAR[]) AS student_names,
+       coalesce(member_names, []::VARCHAR[]) AS member_names
+FROM sn FULL JOIN mn ON sn.id = mn.id"""
+
+CHART_SERIES_SQL = """
+WITH top AS (
+  SELECT CAST(rank AS INTEGER) AS rank, CAST(cms_id AS VARCHAR) AS name, times AS value FROM (
+    SELECT *, row_number() OVER (ORDER BY times DESC, cms_id, id) AS rank
+    FROM published_views WHERE day = '20240301')
+  WHERE rank <= 5
+)
+SELECT rank, name, value,
+       CASE WHEN sum(value) OVER () <> 0 THEN value / sum(value) OVER () END AS share,
+       CAST(to_json(list(struct_pack(name := name, value := value) ORDER BY rank) OVER ()) AS VARCHAR)
+         AS series
+FROM top"""
+
+URL_SEGMENTS_SQL = r"""
+WITH f AS (SELECT string_split(value, chr(9)) AS f FROM formatted_lines),
+u AS (SELECT f[2] AS url FROM f WHERE len(f) >= 2),
+p AS (SELECT url, substr(url, instr(url, 'http://www.site.test/') + 21) AS path
+      FROM u WHERE instr(url, 'http://www.site.test/') > 0),
+s AS (SELECT url, CASE WHEN regexp_replace(path, '/+$', '') = '' THEN []::VARCHAR[]
+                       ELSE string_split(regexp_replace(path, '/+$', ''), '/') END AS segs FROM p)
+SELECT url, CAST(generate_subscripts(segs, 1) - 1 AS INTEGER) AS idx, unnest(segs) AS segment FROM s"""
+
+DECODED_RECORDS_SQL = """
+SELECT topic, partition, "offset", timestamp,
+       CASE WHEN topic = 'weblog' THEN try(decode(key)) END AS key_text,
+       CASE WHEN topic = 'notice' AND octet_length(key) = 4 THEN CAST(
+         CASE WHEN CAST(('0x' || hex(key)) AS BIGINT) >= 2147483648
+              THEN CAST(('0x' || hex(key)) AS BIGINT) - 4294967296
+              ELSE CAST(('0x' || hex(key)) AS BIGINT) END AS INTEGER) END AS key_int,
+       try(decode(value)) AS value_text
+FROM topic_records"""
+
+FORWARDED_LOG_RECORDS_SQL = """
+SELECT encode(split_part(file_name, '/', 1)) AS key, encode(value) AS value, 'weblog' AS topic
+FROM access_lines"""

@@ -19,9 +19,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Start a stream over all available input, wait for it, raise its error."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_available(writer: DataStreamWriter, checkpoint: str, state_partitions: int | None = None) -> None:
+    """Start a stream over all available input, wait for it, raise its error.
+
+    ``state_partitions`` sets the number of state-store partitions of a stream
+    starting on a new checkpoint (the checkpoint keeps it afterwards); by
+    default the session's shuffle partitions apply.
+    """
+    spark = SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key) if state_partitions else None
+    try:
+        if state_partitions:
+            spark.conf.set(key, str(state_partitions))
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if state_partitions:
+            spark.conf.set(key, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -70,7 +84,8 @@ class VersionedSink:
         return rows.withColumn("_v", F.row_number().over(w)).where("_v = 1").drop("_v", "batch_id")
 
 
-def run_update(stream: DataFrame, sink: VersionedSink, checkpoint: str, mode: str = "update") -> None:
+def run_update(stream: DataFrame, sink: VersionedSink, checkpoint: str, mode: str = "update",
+               state_partitions: int | None = None) -> None:
     """Run an aggregating stream in update (or complete) mode into ``sink``."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(sink.write_batch)
-    run_available(writer, checkpoint)
+    run_available(writer, checkpoint, state_partitions)
