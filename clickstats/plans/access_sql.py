@@ -228,3 +228,22 @@ s AS (SELECT *, sum(brk) OVER (PARTITION BY ip ORDER BY ts ROWS UNBOUNDED PRECED
 SELECT ip, min(ts) AS session_start, max(ts) + INTERVAL 30 minute AS session_end,
        count(*) AS hits, count(DISTINCT video) AS videos
 FROM s GROUP BY ip, sid"""
+
+# Broker records of topic 'weblog' whose value is valid UTF-8, cleaned by the
+# raw-log rules and kept with their partition and offset.
+_TOPIC_FORMATTED = (
+    _FORMATTED
+    .replace("  FROM access_lines",
+             "  FROM (SELECT partition, \"offset\", try(decode(value)) AS value FROM topic_records\n"
+             "        WHERE topic = 'weblog' AND try(decode(value)) IS NOT NULL)")
+    .replace("  SELECT value,\n         CASE WHEN value = ''", "  SELECT partition, \"offset\", value,\n         CASE WHEN value = ''")
+    .replace("  SELECT t[1] AS ip,", "  SELECT partition, \"offset\", t[1] AS ip,")
+    .replace("  SELECT strftime(", "  SELECT partition, \"offset\", strftime(")
+)
+_TOPIC_CLEAN = _CLEAN.replace("hits AS (\n  SELECT\n", "hits AS (\n  SELECT partition, \"offset\",\n")
+
+TOPIC_LOG_HITS_SQL = (
+    "WITH " + _TOPIC_FORMATTED
+    + ",\nkept AS (SELECT * FROM formatted WHERE ip <> '' AND length(url) > 10)," + _TOPIC_CLEAN
+    + "\nSELECT * FROM hits"
+)
