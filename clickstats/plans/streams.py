@@ -39,10 +39,11 @@ def _run_dir(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def _latest(spark: SparkSession, stream: DataFrame, keys: list[str], job: str,
-            mode: str = "update", state_partitions: int | None = None) -> DataFrame:
+            mode: str = "update", state_partitions: int | None = None,
+            conf: dict[str, str] | None = None) -> DataFrame:
     out, ckpt = _run_dir(spark, job)
     sink = VersionedSink(out, keys)
-    run_update(stream, sink, ckpt, mode, state_partitions)
+    run_update(stream, sink, ckpt, mode, state_partitions, conf)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stream.schema.fields)
     if not path_exists(spark, out):
         return spark.createDataFrame([], schema)

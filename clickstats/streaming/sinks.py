@@ -19,23 +19,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, state_partitions: int | None = None) -> None:
+# With a single stateful operator, drop late rows by the watermark of the
+# current batch (greatest event time of earlier batches minus the delay) rather
+# than by the one before it, which Spark uses so operators can be chained.
+CURRENT_WATERMARK_FOR_LATE_ROWS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
+
+def run_available(writer: DataStreamWriter, checkpoint: str, state_partitions: int | None = None,
+                  conf: dict[str, str] | None = None) -> None:
     """Start a stream over all available input, wait for it, raise its error.
 
     ``state_partitions`` sets the number of state-store partitions of a stream
     starting on a new checkpoint (the checkpoint keeps it afterwards); by
-    default the session's shuffle partitions apply.
+    default the session's shuffle partitions apply.  ``conf`` holds further
+    session settings the query is started with; the session keeps its own.
     """
     spark = SparkSession.getActiveSession()
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key) if state_partitions else None
+    settings = dict(conf or {})
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    before = {k: spark.conf.get(k, None) for k in settings}
     try:
-        if state_partitions:
-            spark.conf.set(key, str(state_partitions))
+        for k, v in settings.items():
+            spark.conf.set(k, v)
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     finally:
-        if state_partitions:
-            spark.conf.set(key, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -85,7 +98,7 @@ class VersionedSink:
 
 
 def run_update(stream: DataFrame, sink: VersionedSink, checkpoint: str, mode: str = "update",
-               state_partitions: int | None = None) -> None:
+               state_partitions: int | None = None, conf: dict[str, str] | None = None) -> None:
     """Run an aggregating stream in update (or complete) mode into ``sink``."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(sink.write_batch)
-    run_available(writer, checkpoint, state_partitions)
+    run_available(writer, checkpoint, state_partitions, conf)
