@@ -10,7 +10,6 @@ warehouse, never a machine-local temporary folder.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,20 +54,32 @@ def stable_dir(spark: SparkSession, job: str, *inputs: str, params: str = "") ->
 
     Used for derived tables that several jobs share, such as the clean access
     table: the same inputs map to the same folder, new inputs to a new one.
+    Sizes and times come from the cluster's file system API, so this holds for
+    distributed storage as well as local files; a folder input counts its files.
     """
     import hashlib
 
     h = hashlib.sha1(params.encode())
     for p in inputs:
         h.update(p.encode())
-        try:
-            st = os.stat(p.replace("file:", ""))
-            h.update(f"{st.st_size}:{st.st_mtime_ns}".encode())
-        except OSError:
-            pass
+        h.update(_identity(spark, p).encode())
     return f"{shared_root(spark)}/clickstats/{job}/{h.hexdigest()[:20]}"
 
 
+def _identity(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return "missing"
+    files = fs.listFiles(hpath, True)
+    parts = []
+    while files.hasNext():
+        st = files.next()
+        parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+    return "|".join(sorted(parts))
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
