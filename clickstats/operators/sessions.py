@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def ip_sessions(hits: DataFrame, gap: str = "30 minutes") -> DataFrame:
+def ip_sessions(hits: DataFrame, gap: str = "30 minutes", zone: str = "+08:00") -> DataFrame:
     """One row per (ip, session): first hit, last hit plus ``gap``, hits and
     distinct video ids.  A hit more than ``gap`` after the previous one starts a
     new session; hits exactly ``gap`` apart share one.
 
-    ``time`` is wall-clock text; it is read as a timestamp without zone so the
-    session bounds are the same wall-clock values in any session time zone.
+    ``time`` is wall-clock text in ``zone``; it is read as the instant it names
+    there, whatever the session time zone.
     Spark's session windows sort each ip's hits within its shuffle partition
     and merge them as they stream past, so a busy ip is never held in memory.
     """
-    ts = F.to_timestamp(F.col("time"), "yyyy-MM-dd HH:mm:ss")
+    ts = F.to_timestamp(F.concat(F.col("time"), F.lit(" " + zone)), "yyyy-MM-dd HH:mm:ss XXX")
     video = F.when(F.col("cmsType") == "video", F.col("cmsId"))
     grouped = hits.select("ip", ts.alias("ts"), video.alias("video")).groupBy(
         "ip", F.session_window("ts", gap).alias("s"))

@@ -219,7 +219,7 @@ totals AS (
 SELECT day, rows_written, lines_read, lines_dropped, sentinel_rows, unknown_city FROM per_day, totals"""
 
 IP_SESSIONS_SQL = _RAW_HITS + """,
-h AS (SELECT ip, strptime(time, '%Y-%m-%d %H:%M:%S') AS ts,
+h AS (SELECT ip, strptime(time || ' +08:00', '%Y-%m-%d %H:%M:%S %z') AS ts,
              CASE WHEN cmsType = 'video' THEN cmsId END AS video
       FROM hits WHERE ip <> ''),
 g AS (SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY ip ORDER BY ts) <= INTERVAL 30 minute

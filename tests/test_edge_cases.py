@@ -158,8 +158,11 @@ def test_sessions_match_brute_force(spark):
         else:
             cur.append(m)
     sessions.append(cur)
+    # Times are +08:00 wall-clock text, so instants are eight hours earlier in UTC.
+    utc_base = base - dt.timedelta(hours=8)
     assert [(g[0], g[-1] + 30, len(g)) for g in sessions] == [
-        (int((s - base).total_seconds() // 60), int((e - base).total_seconds() // 60), h) for s, e, h, _ in got]
+        (int((s - utc_base).total_seconds() // 60), int((e - utc_base).total_seconds() // 60), h)
+        for s, e, h, _ in got]
 
 
 def test_published_top_breaks_ties(spark):
