@@ -155,9 +155,16 @@ def stream_ip_sessions(spark: SparkSession, folder: str, gap: str = "30 minutes"
 # ------------------------------------------------------------ broker records
 
 def topic_read_decode(spark: SparkSession, folder: str,
-                      key_formats: dict[str, str] | None = None) -> DataFrame:
-    """Broker records from the earliest offset with keys and values decoded."""
+                      key_formats: dict[str, str] | None = None,
+                      partitions: dict[str, list[int]] | None = None) -> DataFrame:
+    """Broker records from the earliest offset with keys and values decoded.
+
+    ``key_formats`` names the subscribed topics and how their keys decode;
+    ``partitions`` instead assigns given partitions of topics.
+    """
     records = table_stream(spark, folder, "topic_records", jobs.TOPIC_SCHEMA)
+    if partitions:
+        records = topics.assigned(records, partitions)
     decoded = topics.decode(records, key_formats or {"weblog": "string", "notice": "int"})
     return _appended(spark, decoded, "topic_decode")
 

@@ -106,3 +106,12 @@ def test_stream_join_refuses_right_side(spark, folder):
 def test_json_export_keeps_every_member(spark, folder):
     out = storage.json_export_members(spark, folder)
     assert out.count() == tables.good_members(spark, folder).count()
+
+
+def test_assigned_partitions_narrow_the_records(spark, folder):
+    out = streams.topic_read_decode(spark, folder, partitions={"weblog": [0, 1]})
+    got = out.select("topic", "partition").distinct().collect()
+    assert got and all(r["topic"] == "weblog" and r["partition"] in (0, 1) for r in got)
+    want = spark.read.parquet(folder + "/topic_records.parquet").where(
+        "topic = 'weblog' AND partition IN (0, 1)").count()
+    assert out.count() == want
