@@ -91,7 +91,7 @@ def format_access(lines: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     return format_fields(lines, zone).where("accepted").select("time", "url", "traffic", "ip")
 
 
-def formatted_text(formatted: DataFrame) -> Column:
+def formatted_text() -> Column:
     """The tab-joined line the format step writes."""
     return F.concat_ws("\t", "time", "url", "traffic", "ip")
 
@@ -112,14 +112,6 @@ def formatted_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def field_count(time: Column, url: Column, traffic: Column, ip: Column) -> Column:
-    """Tab fields of ``time, url, traffic, ip`` once trailing empty ones drop."""
-    n = F.lit(0)
-    for i, c in enumerate([time, url, traffic, ip], start=1):
-        n = F.when(F.coalesce(c, F.lit("")) != "", F.lit(i)).otherwise(n)
-    return n
-
-
 def keep_formatted(url: Column, ip: Column) -> Column:
     """``keep_line`` for freshly formatted fields: their time is never empty,
     so the line has four fields exactly when the IP is not empty.  Not reading

@@ -27,7 +27,7 @@ from clickstats.session import (
     new_run_dir, path_exists, read_table, stable_dir, table_path, unique_name,
 )
 from clickstats.sources.access import (
-    TEXT_SCHEMA, observed, read_clean, read_raw_lines, spread, write_clean,
+    observed, read_clean, read_raw_lines, spread, write_clean,
 )
 
 DEFAULT_REPORT_DAY = "20240310"
@@ -66,7 +66,7 @@ def run_format(lines: DataFrame, out_path: str, zone: str = DEFAULT_ZONE) -> For
         accepted=F.count(F.when(F.col("accepted"), 1)),
         rejected=F.count(F.when(~F.col("accepted"), 1)),
     )
-    (f.where("accepted").select(logs.formatted_text(f).alias("value"))
+    (f.where("accepted").select(logs.formatted_text().alias("value"))
      .write.mode("overwrite").text(out_path))
     m = obs.get
     return FormatRun(out_path, int(m["accepted"]), int(m["rejected"]))

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from clickstats.operators.logs import CLEAN_SCHEMA
 
 RAW_LINES_SCHEMA = "value STRING, file_name STRING"
-TEXT_SCHEMA = "value STRING"
 
 
 def spread(df: DataFrame) -> DataFrame:
