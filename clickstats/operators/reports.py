@@ -95,12 +95,12 @@ def published_top(views: DataFrame, day: str, n: int = 5) -> DataFrame:
     Order: times descending, then content id, then row id.  Repeated
     (day, content id) rows are separate rows.
     """
-    w = Window.partitionBy("day").orderBy(F.desc("times"), F.asc("cms_id"), F.asc("id"))
-    return (
-        views.where(F.col("day") == F.lit(day))
-        .withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= n)
-        .select("rank", "id", "day", "cms_id", "times")
+    order = [F.desc("times"), F.asc("cms_id"), F.asc("id")]
+    top = views.where(F.col("day") == F.lit(day)).orderBy(*order).limit(n)
+    # A top-k (each task keeps its n best rows); ranks number the n rows left.
+    return top.select(
+        F.row_number().over(Window.partitionBy("day").orderBy(*order)).alias("rank"),
+        "id", "day", "cms_id", "times",
     )
 
 

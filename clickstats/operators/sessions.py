@@ -2,26 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def ip_sessions(hits: DataFrame, gap: str = "30 minutes", zone: str = "+08:00") -> DataFrame:
+def ip_sessions(hits: DataFrame, gap: str = "30 minutes", zone: str = "+08:00",
+                chunk: str = "hour") -> DataFrame:
     """One row per (ip, session): first hit, last hit plus ``gap``, hits and
     distinct video ids.  A hit more than ``gap`` after the previous one starts a
     new session; hits exactly ``gap`` apart share one.
 
     ``time`` is wall-clock text in ``zone``; it is read as the instant it names
     there, whatever the session time zone.
-    Spark's session windows sort each ip's hits within its shuffle partition
-    and merge them as they stream past, so a busy ip is never held in memory.
+
+    Sessions are built in two phases so that one very busy client does not
+    land in a single task: first within each (ip, ``chunk`` of time) with
+    Spark's session windows, which spreads a busy client over its hours; then
+    the partial sessions of each ip, far fewer than its hits, are merged where
+    one ends no more than ``gap`` before the next begins.
     """
     ts = F.to_timestamp(F.concat(F.col("time"), F.lit(" " + zone)), "yyyy-MM-dd HH:mm:ss XXX")
     video = F.when(F.col("cmsType") == "video", F.col("cmsId"))
-    grouped = hits.select("ip", ts.alias("ts"), video.alias("video")).groupBy(
-        "ip", F.session_window("ts", gap).alias("s"))
-    return grouped.agg(
+    base = hits.select("ip", ts.alias("ts"), video.alias("video"))
+    partial = base.groupBy("ip", F.date_trunc(chunk, "ts").alias("_chunk"),
+                           F.session_window("ts", gap).alias("_s")).agg(
+        F.min("ts").alias("first"),
+        F.max("ts").alias("last"),
         F.count(F.lit(1)).alias("hits"),
-        F.size(F.collect_set("video")).cast("bigint").alias("videos"),
-    ).select("ip", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
-             "hits", "videos")
+        F.collect_set("video").alias("vids"),
+    )
+    order = Window.partitionBy("ip").orderBy("first", "last")
+    gap_seconds = F.expr(f"INTERVAL {gap}")
+    starts = F.coalesce(F.col("first") > F.lag("last").over(order) + gap_seconds, F.lit(True))
+    numbered = partial.withColumn("_new", starts.cast("int")).withColumn(
+        "_sid", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("ip", "_sid").agg(
+        F.min("first").alias("session_start"),
+        (F.max("last") + gap_seconds).alias("session_end"),
+        F.sum("hits").cast("bigint").alias("hits"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("vids")))).cast("bigint").alias("videos"),
+    ).select("ip", "session_start", "session_end", "hits", "videos")
