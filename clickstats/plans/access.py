@@ -13,6 +13,7 @@ instead of re-parsing raw text.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ from clickstats.sources.access import (
 )
 
 DEFAULT_REPORT_DAY = "20240310"
+log = logging.getLogger("clickstats")
 
 
 def load_lookup(spark: SparkSession, folder: str) -> RangeLookup:
@@ -69,6 +71,7 @@ def run_format(lines: DataFrame, out_path: str, zone: str = DEFAULT_ZONE) -> For
     (f.where("accepted").select(logs.formatted_text().alias("value"))
      .write.mode("overwrite").text(out_path))
     m = obs.get
+    log.info("formatted %s: %d lines accepted, %d rejected", out_path, m["accepted"], m["rejected"])
     return FormatRun(out_path, int(m["accepted"]), int(m["rejected"]))
 
 
@@ -114,6 +117,7 @@ def run_clean(spark: SparkSession, lines: DataFrame, lookup: RangeLookup, out_pa
     write_clean(clean, out_path, replace)
     counts = {**read_obs.get, **out_obs.get}
     counts["lines_dropped"] = counts["lines_read"] - counts["rows_written"]
+    log.info("cleaned into %s: %s", out_path, counts)
     return IngestRun(out_path, counts)
 
 
@@ -210,6 +214,7 @@ def run_ingest(spark: SparkSession, lines: DataFrame, lookup: RangeLookup, out_p
     write_clean(clean, out_path, replace)
     counts = {**fobs.get, **cobs.get}
     counts["accepted"] = counts["lines_read"] - counts["rejected"]
+    log.info("ingested into %s: %s", out_path, counts)
     return IngestRun(out_path, counts)
 
 

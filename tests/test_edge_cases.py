@@ -173,3 +173,16 @@ def test_published_top_breaks_ties(spark):
     chart = reports.chart_series(reports.published_top(views, "d", 5)).collect()
     assert abs(sum(r["share"] for r in chart) - 1.0) < 1e-9
     assert len({r["series"] for r in chart}) == 1
+
+
+def test_ingest_counts_add_up(spark, tmp_path):
+    from clickstats.plans.access import run_ingest
+
+    rows = [(line(), "f"), (line(url="http://www.site.test/video/1?t=2"), "f"), ("short line", "f"),
+            (line(ip=""), "f")]
+    lines = spark.createDataFrame(rows, "value string, file_name string")
+    ranges = spark.createDataFrame([(0, 1, "x", "r")], "ip_start bigint, ip_end bigint, city string, region string")
+    run = run_ingest(spark, lines, geo.prepare_lookup(ranges), str(tmp_path / "clean"))
+    c = run.counts
+    assert (c["lines_read"], c["rejected"], c["accepted"]) == (4, 1, 3)
+    assert c["rows_written"] == 2 and c["sentinel_rows"] == 1 and c["unknown_city"] == 1
