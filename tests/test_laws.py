@@ -115,3 +115,15 @@ def test_assigned_partitions_narrow_the_records(spark, folder):
     want = spark.read.parquet(folder + "/topic_records.parquet").where(
         "topic = 'weblog' AND partition IN (0, 1)").count()
     assert out.count() == want
+
+
+def test_sql_report_binds_the_day(spark, folder):
+    from clickstats.plans import access
+
+    # A made-up day value shaped like an injection attempt.
+    assert access.video_views_top_sql(spark, folder, day="2024' OR '1'='1").count() == 0
+    a = [tuple(r) for r in access.video_views_top_sql(spark, folder).collect()]
+    b = [tuple(r) for r in access.video_views_top(spark, folder).collect()]
+    assert a == b and len(a) > 0
+    assert sum(r[2] for r in a) == access.clean_hits(spark, folder, ["20240310"]).where(
+        "cmsType = 'video'").count()
