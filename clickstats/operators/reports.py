@@ -124,3 +124,20 @@ def chart_series(top: DataFrame) -> DataFrame:
         F.to_json(F.transform(pairs, lambda s: F.struct(s["name"].alias("name"),
                                                          s["value"].alias("value")))).alias("series"),
     )
+
+
+def content_type_mix(hits: DataFrame) -> DataFrame:
+    """Per day and content type: hits, bytes served and distinct content ids
+    (sentinel rows left out)."""
+    return hits.where(F.col("day").isNotNull() & (F.col("day") != "")).groupBy("day", "cmsType").agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.sum("traffic").cast("bigint").alias("traffic"),
+        F.count_distinct("cmsId").alias("items"),
+    )
+
+
+def hourly_video_views(hits: DataFrame) -> DataFrame:
+    """Video views per day and hour of the local wall-clock time."""
+    return video_hits(hits, None).groupBy(
+        "day", F.substring("time", 12, 2).cast("int").alias("hour")).agg(
+        F.count(F.lit(1)).alias("views"), F.count_distinct("cmsId").alias("videos"))

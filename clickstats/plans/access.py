@@ -315,3 +315,13 @@ def video_traffic_top(spark: SparkSession, folder: str, day: str = DEFAULT_REPOR
 def video_reports_all_days(spark: SparkSession, folder: str) -> DataFrame:
     """Views, traffic and city ranks for every day from one shared aggregate."""
     return reports.all_day_reports(clean_hits(spark, folder))
+
+
+def daily_type_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and content type: hits, bytes served and distinct items."""
+    return reports.content_type_mix(clean_hits(spark, folder))
+
+
+def hourly_video_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Video views and distinct videos per day and local hour."""
+    return reports.hourly_video_views(clean_hits(spark, folder))

@@ -247,3 +247,13 @@ TOPIC_LOG_HITS_SQL = (
     + ",\nkept AS (SELECT * FROM formatted WHERE ip <> '' AND length(url) > 10)," + _TOPIC_CLEAN
     + "\nSELECT * FROM hits"
 )
+
+DAILY_TYPE_TRAFFIC_SQL = _RAW_HITS + """
+SELECT day, cmsType, count(*) AS hits, CAST(sum(traffic) AS BIGINT) AS traffic,
+       count(DISTINCT cmsId) AS items
+FROM hits WHERE day <> '' GROUP BY day, cmsType"""
+
+HOURLY_VIDEO_VIEWS_SQL = _RAW_HITS + """
+SELECT day, CAST(substr(time, 12, 2) AS INTEGER) AS hour, count(*) AS views,
+       count(DISTINCT cmsId) AS videos
+FROM hits WHERE cmsType = 'video' GROUP BY 1, 2"""
