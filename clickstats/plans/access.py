@@ -14,6 +14,7 @@ instead of re-parsing raw text.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from clickstats.functions.text import split_all
 from clickstats.operators import logs, reports
 from clickstats.operators.geo import RangeLookup, prepare_lookup, with_range_value
 from clickstats.session import (
-    new_run_dir, path_exists, read_table, stable_dir, table_path, unique_name,
+    completed_builds, new_run_dir, read_table, stable_dir, table_path, unique_name,
 )
 from clickstats.sources.access import (
     observed, read_clean, read_raw_lines, spread, write_clean,
@@ -230,15 +231,20 @@ def clean_table(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE,
                 prefix: str = logs.DEFAULT_PREFIX) -> str:
     """Path of the clean table built from ``folder``'s raw log, building it once.
 
-    The folder is keyed by the inputs' identity, so later jobs over the same
-    inputs reuse it; a completed build leaves a ``_SUCCESS`` marker.
+    Builds are keyed by the inputs' identity, so later jobs over the same
+    inputs reuse a completed build (one with a ``_SUCCESS`` marker).  Each build
+    writes its own folder and nothing is deleted, so an interrupted or
+    concurrent build never disturbs another.
     """
-    path = stable_dir(spark, "clean_access",
-                      table_path(folder, "access_lines"), table_path(folder, "ip_cities"),
-                      params=f"{zone}|{prefix}") + "/table"
-    if not path_exists(spark, path + "/_SUCCESS"):
-        run_ingest(spark, raw_lines(spark, folder), load_lookup(spark, folder), path, zone, prefix,
-                   replace="all")
+    key = stable_dir(spark, "clean_access",
+                     table_path(folder, "access_lines"), table_path(folder, "ip_cities"),
+                     params=f"{zone}|{prefix}")
+    done = completed_builds(spark, key)
+    if done:
+        return done[0]
+    path = f"{key}/{uuid.uuid4().hex}"
+    run_ingest(spark, raw_lines(spark, folder), load_lookup(spark, folder), path, zone, prefix,
+               replace="all")
     return path
 
 

@@ -94,6 +94,15 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
+def completed_builds(spark: SparkSession, key: str) -> list[str]:
+    """Folders directly under ``key`` holding a finished write (``_SUCCESS``)."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(key.rstrip("/") + "/*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    return sorted(str(st.getPath().getParent().toString()) for st in found)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through the cluster's file system API."""
     jvm = spark.sparkContext._jvm
