@@ -26,7 +26,7 @@ from clickstats.functions.text import split_all
 from clickstats.operators import logs, reports
 from clickstats.operators.geo import RangeLookup, prepare_lookup, with_range_value
 from clickstats.session import (
-    completed_builds, new_run_dir, read_table, stable_dir, table_path, unique_name,
+    completed_builds, file_identity, new_run_dir, read_table, stable_dir, table_path, unique_name,
 )
 from clickstats.sources.access import (
     observed, read_clean, read_raw_lines, spread, write_clean,
@@ -36,8 +36,17 @@ DEFAULT_REPORT_DAY = "20240310"
 log = logging.getLogger("clickstats")
 
 
+_LOOKUPS: dict[tuple, RangeLookup] = {}
+
+
 def load_lookup(spark: SparkSession, folder: str) -> RangeLookup:
-    return prepare_lookup(read_table(spark, folder, "ip_cities"))
+    """The checked IP range lookup of ``folder``, prepared once per session and
+    input version (file names, sizes and modification times)."""
+    path = table_path(folder, "ip_cities")
+    key = (spark.sparkContext.applicationId, id(spark), path, file_identity(spark, path))
+    if key not in _LOOKUPS:
+        _LOOKUPS[key] = prepare_lookup(read_table(spark, folder, "ip_cities"))
+    return _LOOKUPS[key]
 
 
 def raw_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,11 +62,12 @@ def stable_dir(spark: SparkSession, job: str, *inputs: str, params: str = "") ->
     h = hashlib.sha1(params.encode())
     for p in inputs:
         h.update(p.encode())
-        h.update(_identity(spark, p).encode())
+        h.update(file_identity(spark, p).encode())
     return f"{shared_root(spark)}/clickstats/{job}/{h.hexdigest()[:20]}"
 
 
-def _identity(spark: SparkSession, path: str) -> str:
+def file_identity(spark: SparkSession, path: str) -> str:
+    """Names, sizes and modification times of the files under ``path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
