@@ -144,12 +144,17 @@ def stream_hits_city(spark: SparkSession, folder: str, how: str = "left") -> Dat
                      "hits_city")
 
 
-def stream_ip_sessions(spark: SparkSession, folder: str, gap: str = "30 minutes") -> DataFrame:
-    """Each client's hits grouped into sessions split by ``gap`` of inactivity."""
+def stream_ip_sessions(spark: SparkSession, folder: str, gap: str = "30 minutes",
+                       chunk: str = "hour") -> DataFrame:
+    """Each client's hits grouped into sessions split by ``gap`` of inactivity.
+
+    ``chunk`` is the time unit sessions are first built in before merging per
+    client; it changes how work spreads, not the result.
+    """
     from clickstats.operators.sessions import ip_sessions
 
     hits = read_clean(spark, access.clean_table(spark, folder)).where(F.col("ip") != "")
-    return ip_sessions(hits, gap)
+    return ip_sessions(hits, gap, chunk=chunk)
 
 
 # ------------------------------------------------------------ broker records

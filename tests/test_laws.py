@@ -127,3 +127,9 @@ def test_sql_report_binds_the_day(spark, folder):
     assert a == b and len(a) > 0
     assert sum(r[2] for r in a) == access.clean_hits(spark, folder, ["20240310"]).where(
         "cmsType = 'video'").count()
+
+
+def test_session_chunks_do_not_change_sessions(spark, folder):
+    by_hour = _multiset(streams.stream_ip_sessions(spark, folder, chunk="hour").collect())
+    assert by_hour == _multiset(streams.stream_ip_sessions(spark, folder, chunk="minute").collect())
+    assert by_hour == _multiset(streams.stream_ip_sessions(spark, folder, chunk="day").collect())
