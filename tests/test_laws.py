@@ -133,3 +133,17 @@ def test_session_chunks_do_not_change_sessions(spark, folder):
     by_hour = _multiset(streams.stream_ip_sessions(spark, folder, chunk="hour").collect())
     assert by_hour == _multiset(streams.stream_ip_sessions(spark, folder, chunk="minute").collect())
     assert by_hour == _multiset(streams.stream_ip_sessions(spark, folder, chunk="day").collect())
+
+
+def test_all_day_reports_agree_with_one_day_reports(spark, folder):
+    from clickstats.plans import access
+
+    day = "20240310"
+    every = access.video_reports_all_days(spark, folder).where(F.col("day") == day)
+    totals = {(r["cmsId"], r["day_times"]) for r in every.select("cmsId", "day_times").collect()}
+    views = {(r["cmsId"], r["times"]) for r in access.video_views_top(spark, folder, day).collect()}
+    assert totals == views
+    top3 = _multiset(every.where("city_rank <= 3").select("day", "city", "cmsId", "times", "city_rank").collect())
+    assert top3 == _multiset(access.video_city_top3(spark, folder, day).collect())
+    traffic = {(r["cmsId"], r["day_traffic"]) for r in every.select("cmsId", "day_traffic").collect()}
+    assert traffic == {(r["cmsId"], r["trafficSum"]) for r in access.video_traffic_top(spark, folder, day).collect()}
