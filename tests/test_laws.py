@@ -147,3 +147,13 @@ def test_all_day_reports_agree_with_one_day_reports(spark, folder):
     assert top3 == _multiset(access.video_city_top3(spark, folder, day).collect())
     traffic = {(r["cmsId"], r["day_traffic"]) for r in every.select("cmsId", "day_traffic").collect()}
     assert traffic == {(r["cmsId"], r["trafficSum"]) for r in access.video_traffic_top(spark, folder, day).collect()}
+
+
+def test_load_counts_balance(spark, folder):
+    from clickstats.plans import access
+
+    rows = access.clean_load_counts(spark, folder).collect()
+    first = rows[0]
+    assert first["lines_read"] == first["lines_dropped"] + sum(r["rows_written"] for r in rows)
+    assert first["sentinel_rows"] == sum(r["rows_written"] for r in rows if r["day"] == "")
+    assert first["lines_read"] == spark.read.parquet(folder + "/formatted_lines.parquet").count()
