@@ -157,3 +157,12 @@ def test_load_counts_balance(spark, folder):
     assert first["lines_read"] == first["lines_dropped"] + sum(r["rows_written"] for r in rows)
     assert first["sentinel_rows"] == sum(r["rows_written"] for r in rows if r["day"] == "")
     assert first["lines_read"] == spark.read.parquet(folder + "/formatted_lines.parquet").count()
+
+
+def test_chart_series_shares_sum_to_one(spark, folder):
+    rows = tables.report_chart_series(spark, folder).collect()
+    assert sorted(r["rank"] for r in rows) == list(range(1, len(rows) + 1))
+    assert abs(sum(r["share"] for r in rows) - 1.0) < 1e-9
+    series = {r["series"] for r in rows}
+    assert len(series) == 1
+    assert [p["name"] for p in json.loads(series.pop())] == [r["name"] for r in sorted(rows, key=lambda r: r["rank"])]
