@@ -3,9 +3,13 @@
 Every window of ``window`` words has a minimiser: the word gram in it with the
 lowest hash.  Neighbouring windows mostly share it, so they travel together, as
 one string, to the minimiser's bucket; equal windows have equal minimisers and
-meet there.  A minimiser seen once needs no further look.  For the others, the
-bucket sorts its windows and those that stand next to an equal one are repeats.
-Sorting spills to disk, so a passage that millions of documents share fits too.
+meet there.  The bucket sorts its windows and those that stand next to an equal one
+are repeats.  Sorting spills to disk, so a passage that millions of documents share
+fits too.
+
+Windows whose minimiser occurs once can't repeat.  Minimisers are therefore counted
+first, and a filter of fixed size keeps most of the others' strings at home.  It
+may let some through, which the buckets then sort out.
 """
 
 from __future__ import annotations
@@ -26,16 +30,18 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 WINDOW = 35
 #: Words in the grams that minimisers are chosen from.
 GRAM = 4
+#: The filter of minimisers has two to this power bits, 16 MB in all.
+FILTER_BITS = 27
 BATCH_BYTES = 4_000_000
 
 
-def runs(found: list[str], window: int, gram: int) -> list[tuple[int, int, int]]:
-    """(minimiser, first window, windows) of each run of windows with one minimiser.
+def runs(found: list[str], window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Minimiser, first window and number of windows of each run of windows with one minimiser.
 
     A run ends where the lowest gram's place changes, even to an equal gram: equal
     windows are thus never in the same run."""
     if len(found) < window:
-        return []
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     digest = xxhash.xxh64_intdigest
     hashes = np.fromiter(map(digest, found), np.uint64, len(found))
     grams = np.zeros(len(found) - gram + 1, np.uint64)
@@ -46,11 +52,30 @@ def runs(found: list[str], window: int, gram: int) -> list[tuple[int, int, int]]
     place = lowest + np.arange(len(lowest))
     starts = np.r_[0, np.flatnonzero(np.diff(place)) + 1]
     sizes = np.diff(np.r_[starts, len(place)])
-    return list(zip(grams[place[starts]].view(np.int64).tolist(), starts.tolist(), sizes.tolist(), strict=True))
+    return grams[place[starts]], starts, sizes
+
+
+def seen_twice(docs: DataFrame, window: int, gram: int) -> np.ndarray:
+    """A filter of FILTER_BITS bits: set for every minimiser that more than one run has."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in in_slices(batch, "text", BATCH_BYTES):
+                found = [runs(WORD.findall(x or ""), window, gram)[0] for x in rows["text"].to_pylist()]
+                yield pa.RecordBatch.from_pydict({"minimiser": np.concatenate(found).view(np.int64)})
+
+    repeated = docs.select("text").mapInArrow(each, "minimiser long").groupBy("minimiser").count().where("count > 1")
+    bit = F.shiftrightunsigned("minimiser", 64 - FILTER_BITS)
+    cells = repeated.groupBy(F.shiftright(bit, 6).alias("cell")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))).alias("bits"))
+    held, out = cells.toArrow(), np.zeros(1 << FILTER_BITS - 6, np.int64)
+    out[held["cell"].to_numpy()] = held["bits"].to_numpy()
+    return out.view(np.uint64)
 
 
 def super_windows(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
-    """The runs of all documents: doc_id, text_key, minimiser, first window and ``packed`` words."""
+    """The runs that may repeat: doc_id, text_key, minimiser, first window and ``packed`` words."""
+    wanted = docs.sparkSession.sparkContext.broadcast(seen_twice(docs, window, gram))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,8 +83,11 @@ def super_windows(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) -> Da
                 minimiser, first, packed, owner = [], [], [], []
                 for row, text in enumerate(rows["text"].to_pylist()):
                     found = WORD.findall(text or "")
-                    for m, start, size in runs(found, window, gram):
-                        minimiser.append(m)
+                    lowest, starts, sizes = runs(found, window, gram)
+                    bit = lowest >> np.uint64(64 - FILTER_BITS)
+                    may = (wanted.value[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+                    minimiser += lowest[may].view(np.int64).tolist()
+                    for start, size in zip(starts[may].tolist(), sizes[may].tolist(), strict=True):
                         first.append(start)
                         packed.append(" ".join(found[start:start + size + window - 1]))
                         owner.append(row)
