@@ -29,7 +29,7 @@ BLOCK = 1 << 16
 TRAILER = 5 * 8
 NO_ID = -1 << 63
 #: Text that is encoded at once.
-BATCH_BYTES = 12_000_000
+BATCH_BYTES = 8_000_000
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
