@@ -2,9 +2,8 @@
 
 A bare ``start <= ip <= end`` condition makes Spark plan a nested-loop join.
 Instead each range is expanded to the /16 blocks (``ip >> 16``) it touches, and
-hits join on block equality plus the range condition, which Spark runs as a hash
-join.  The expanded table is broadcast only when its measured row count is under
-a limit; otherwise both sides shuffle on the block.
+hits join on block equality plus the range condition, which Spark runs as a hash or
+sort-merge join, by its own estimate of the table's size.
 
 Overlapping ranges would give a hit two cities and duplicate it, so the lookup
 refuses them.  Two overlapping ranges share a block, and within a block sorted
@@ -19,9 +18,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest expanded range table (rows) that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 class OverlappingRangesError(ValueError):
     """Raised when two address ranges share an address."""
@@ -30,8 +26,6 @@ class OverlappingRangesError(ValueError):
 @dataclass
 class RangeLookup:
     blocks: DataFrame  # _blk, _ip_start, _ip_end, _city (+ extras)
-    rows: int
-    broadcast: bool
 
 
 def expand_ranges(ranges: DataFrame, value_col: str = "city") -> DataFrame:
@@ -44,15 +38,13 @@ def expand_ranges(ranges: DataFrame, value_col: str = "city") -> DataFrame:
     )
 
 
-def prepare_lookup(ranges: DataFrame, value_col: str = "city",
-                   broadcast_row_limit: int = BROADCAST_ROW_LIMIT) -> RangeLookup:
-    """Expand, size and overlap-check a range table in one Spark job."""
+def prepare_lookup(ranges: DataFrame, value_col: str = "city") -> RangeLookup:
+    """Expand and overlap-check a range table in one Spark job."""
     blocks = expand_ranges(ranges.where(F.col("ip_start") <= F.col("ip_end")), value_col)
     w = Window.partitionBy("_blk").orderBy("_ip_start", "_ip_end")
     stats = (
         blocks.withColumn("_prev_end", F.lag("_ip_end").over(w))
         .agg(
-            F.count(F.lit(1)).alias("rows"),
             F.count(F.when(F.col("_prev_end") >= F.col("_ip_start"), 1)).alias("overlaps"),
         )
         .first()
@@ -61,8 +53,7 @@ def prepare_lookup(ranges: DataFrame, value_col: str = "city",
         raise OverlappingRangesError(
             f"{stats['overlaps']} address ranges overlap; a lookup would duplicate hits"
         )
-    rows = int(stats["rows"])
-    return RangeLookup(blocks, rows, rows <= broadcast_row_limit)
+    return RangeLookup(blocks)
 
 
 def with_range_value(df: DataFrame, ip_number: Column, lookup: RangeLookup,
@@ -72,10 +63,9 @@ def with_range_value(df: DataFrame, ip_number: Column, lookup: RangeLookup,
     Keeps every row; ``out_col`` is the range's value, or ``missing`` when no
     range holds the number (null number included).
     """
-    blocks = F.broadcast(lookup.blocks) if lookup.broadcast else lookup.blocks
     left = df.withColumn("_ipn", ip_number).withColumn("_ipblk", F.shiftright("_ipn", 16))
     joined = left.join(
-        blocks,
+        lookup.blocks,
         (F.col("_ipblk") == F.col("_blk"))
         & (F.col("_ipn") >= F.col("_ip_start"))
         & (F.col("_ipn") <= F.col("_ip_end")),

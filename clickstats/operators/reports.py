@@ -89,6 +89,16 @@ def all_day_reports(hits: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------- published reports
 
+def published_top_all(views: DataFrame, n: int) -> DataFrame:
+    """The ``n`` published rows with most views over all days, ranked 1..n.
+
+    Order: times descending, then day, content id and row id.  Each task keeps its
+    own first n rows and only those meet to be ranked."""
+    order = [F.desc("times"), F.asc("day"), F.asc("cms_id"), F.asc("id")]
+    rank = F.row_number().over(Window.orderBy(*order)).alias("rank")
+    return views.orderBy(*order).limit(n).select(rank, "id", "day", "cms_id", "times").orderBy("rank")
+
+
 def published_top(views: DataFrame, day: str, n: int = 5) -> DataFrame:
     """The ``n`` published rows of a day with most views, ranked 1..n.
 

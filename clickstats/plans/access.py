@@ -29,7 +29,7 @@ from clickstats.session import (
     completed_builds, file_identity, new_run_dir, read_table, stable_dir, table_path, unique_name,
 )
 from clickstats.sources.access import (
-    observed, read_clean, read_raw_lines, spread, write_clean,
+    observed, read_clean, read_raw_lines, write_clean,
 )
 
 DEFAULT_REPORT_DAY = "20240310"
@@ -54,8 +54,7 @@ def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def formatted_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(spark.read.schema("value STRING, file_name STRING").parquet(
-        table_path(folder, "formatted_lines")))
+    return read_raw_lines(spark, table_path(folder, "formatted_lines"))
 
 
 # ------------------------------------------------------------ format step

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clickstats.functions.logtime import DEFAULT_ZONE
 from clickstats.operators import logs
 from clickstats.plans import access
-from clickstats.session import new_run_dir, path_exists, read_table, unique_name
+from clickstats.session import new_run_dir, path_exists, read_table, table_path, unique_name
 from clickstats.sources import topics
 from clickstats.sources.access import CLEAN_SCHEMA, read_clean
 from clickstats.streaming import jobs
@@ -26,11 +26,16 @@ from clickstats.streaming.sinks import VersionedSink, run_available, run_to_parq
 
 def table_stream(spark: SparkSession, folder: str, table: str, schema: str,
                  files_per_batch: int | None = None) -> DataFrame:
-    """A table's Parquet files under ``folder`` as a file stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    """A table, stored as one Parquet file or a folder of them, as a file stream.
+
+    Raises if there is no such table."""
+    path = table_path(folder, table)
+    spark.read.schema(schema).parquet(path)  # a stream would wait for a missing table
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # As a pattern, the path of a single file is accepted too.
+    return reader.parquet(path[:-1] + f"[{path[-1]}]")
 
 
 def _run_dir(spark: SparkSession, job: str) -> tuple[str, str]:

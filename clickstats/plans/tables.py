@@ -327,6 +327,11 @@ def report_top5(spark: SparkSession, folder: str, day: str = "20240301", n: int
     return reports.published_top(read_table(spark, folder, "published_views"), day, n)
 
 
+def top_k(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
+    """The ``n`` published rows with the most views over all days."""
+    return reports.published_top_all(read_table(spark, folder, "published_views"), n)
+
+
 def report_chart_series(spark: SparkSession, folder: str, day: str = "20240301", n: int = 5) -> DataFrame:
     """A day's top rows as chart name/value pairs with shares and series JSON."""
     return reports.chart_series(report_top5(spark, folder, day, n))

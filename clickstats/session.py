@@ -67,18 +67,17 @@ def stable_dir(spark: SparkSession, job: str, *inputs: str, params: str = "") ->
 
 
 def file_identity(spark: SparkSession, path: str) -> str:
-    """Names, sizes and modification times of the files under ``path``."""
+    """Total size, number of files and modification time of what is at ``path``.
+
+    A folder's time changes when files are added or removed.  Takes the same few
+    calls however many files there are."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return "missing"
-    files = fs.listFiles(hpath, True)
-    parts = []
-    while files.hasNext():
-        st = files.next()
-        parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
-    return "|".join(sorted(parts))
+    held = fs.getContentSummary(hpath)
+    return f"{held.getLength()}:{held.getFileCount()}:{fs.getFileStatus(hpath).getModificationTime()}"
 
 
 def table_path(folder: str, name: str) -> str:

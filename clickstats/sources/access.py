@@ -16,25 +16,10 @@ from pyspark.sql import functions as F
 
 from clickstats.operators.logs import CLEAN_SCHEMA
 
-RAW_LINES_SCHEMA = "value STRING, file_name STRING"
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer splits than the cluster has cores.
-
-    A file with one large row group is a single split, so parsing it would run
-    in one task.  Only then are rows dealt round-robin over the default
-    parallelism; inputs that already have enough splits are left unshuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw access-log lines stored as a Parquet table (``value``, ``file_name``)."""
-    return spread(spark.read.schema(RAW_LINES_SCHEMA).parquet(path))
+    """Log lines stored as a Parquet table (``value``, ``file_name``)."""
+    return spark.read.schema("value STRING, file_name STRING").parquet(path)
 
 
 def read_clean(spark: SparkSession, path: str, days: list[str] | None = None) -> DataFrame:

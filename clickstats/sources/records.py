@@ -27,7 +27,12 @@ _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_re
 
 def parse_members(lines: DataFrame, col: str = "value") -> DataFrame:
     """Every JSON line as a member row (malformed lines: fields null, text kept)."""
-    return lines.select(F.from_json(F.col(col), MEMBER_SCHEMA, _JSON_OPTIONS).alias("_m")).select("_m.*")
+    # The JSON parser accepts blank text, and stops reading after the first object.
+    whole = F.col(col).rlike(r"^\s*\{(?s:.*)\}\s*\z")
+    text = F.when(F.col(col).isNull() | whole, F.col(col)).otherwise(F.lit("{"))
+    parsed = lines.select(F.col(col).alias("_line"), F.from_json(text, MEMBER_SCHEMA, _JSON_OPTIONS).alias("_m"))
+    kept = F.when(F.col("_m._corrupt_record").isNotNull(), F.col("_line")).alias("_corrupt_record")
+    return parsed.select(kept, *[f"_m.{c}" for c in MEMBER_COLUMNS[1:]])
 
 
 def well_formed(members: DataFrame) -> DataFrame:

@@ -11,8 +11,6 @@ of one key share a partition, as a broker's default partitioner does.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +18,8 @@ from clickstats.functions.logtime import DEFAULT_ZONE
 from clickstats.operators import logs
 from clickstats.operators.geo import RangeLookup
 
-RECORD_PARTITIONS = 8
+#: Partitions of a topic, unless it is set up with others.
+TOPIC_PARTITIONS = 8
 
 
 def utf8_text(b: Column) -> Column:
@@ -56,17 +55,6 @@ def assigned(records: DataFrame, partitions: dict[str, list[int]]) -> DataFrame:
     return records.where(cond)
 
 
-def kafka_options(servers: str, topics: list[str] | None = None,
-                  assign: dict[str, list[int]] | None = None) -> dict[str, str]:
-    """Options for ``readStream.format("kafka")`` from the earliest offsets."""
-    opts = {"kafka.bootstrap.servers": servers, "startingOffsets": "earliest"}
-    if assign:
-        opts["assign"] = json.dumps(assign)
-    else:
-        opts["subscribe"] = ",".join(topics or [])
-    return opts
-
-
 def clean_log_records(records: DataFrame, lookup: RangeLookup, zone: str = DEFAULT_ZONE,
                       prefix: str = logs.DEFAULT_PREFIX, topic: str = "weblog") -> DataFrame:
     """Raw log lines carried in records of ``topic`` cleaned into hits, each
@@ -91,6 +79,7 @@ def device_records(events: DataFrame, topic: str = "devices") -> DataFrame:
         F.encode(F.col("device"), "UTF-8").alias("key"),
         F.encode(body, "UTF-8").alias("value"),
         F.lit(topic).alias("topic"),
+        F.date_format("arrival_time", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("position"),
     )
 
 
@@ -101,17 +90,23 @@ def log_records(lines: DataFrame, topic: str = "weblog") -> DataFrame:
         F.encode(F.substring_index("file_name", "/", 1), "UTF-8").alias("key"),
         F.encode(F.col("value"), "UTF-8").alias("value"),
         F.lit(topic).alias("topic"),
+        F.col("file_name").alias("position"),
     )
 
 
-def write_records(records: DataFrame, target: str, partitions: int = RECORD_PARTITIONS) -> DataFrame:
-    """Store records with a partition chosen by key hash; returns them read back.
+def write_records(records: DataFrame, target: str, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+    """Store records with a topic partition chosen by key hash; returns them read back.
+
+    Within a topic partition, records are in the order of their ``position``.  A
+    partition's records are cut into as many files as their volume asks for, each
+    written by a task of its own, so a busy key doesn't wait for one task.
 
     ``target`` is a folder on shared storage.  To publish to a broker instead,
     write ``records`` with ``format("kafka")`` and the broker's options.
     """
     keyed = records.withColumn("partition", F.pmod(F.hash("key"), F.lit(partitions)).cast("int"))
-    keyed.repartition(partitions, "partition").write.mode("overwrite").partitionBy("partition") \
-        .parquet(target)
-    return records.sparkSession.read.schema("key BINARY, value BINARY, topic STRING, partition INT") \
-        .parquet(target).select("key", "value", "topic")
+    ordered = keyed.repartitionByRange("partition", "position").sortWithinPartitions("partition", "position")
+    ordered.write.mode("overwrite").partitionBy("partition").parquet(target)
+    stored = records.sparkSession.read.schema(
+        "key BINARY, value BINARY, topic STRING, position STRING, partition INT").parquet(target)
+    return stored.orderBy("partition", "position").select("key", "value", "topic")

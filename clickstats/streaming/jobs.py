@@ -5,6 +5,7 @@ their results are checked against one-batch computations.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -102,7 +103,7 @@ def device_state_updates(events: DataFrame) -> DataFrame:
     """
     state_schema = ("readings LONG, last_event_time TIMESTAMP, last_arrival TIMESTAMP, "
                     "last_guid STRING, last_signal DOUBLE, last_signal_null BOOLEAN, last_key DOUBLE")
-    out_schema = "device STRING, readings LONG, last_event_time TIMESTAMP, last_signal DOUBLE"
+    out_schema = "device STRING, readings LONG, last_event_time TIMESTAMP, last_signal DOUBLE, not_a_number BOOLEAN"
 
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
@@ -119,15 +120,19 @@ def device_state_updates(events: DataFrame) -> DataFrame:
                 best = cand
         state.update((n, best[0], best[1], best[2], best[4], best[4] is None, best[3]))
         yield pd.DataFrame({"device": [key[0]], "readings": [n], "last_event_time": [best[0]],
-                            "last_signal": [best[4]]})
+                            "last_signal": [best[4]],
+                            "not_a_number": [best[3] == math.inf and (best[4] is None or math.isnan(best[4]))]})
 
     # Ordering key for the signal: missing lowest, NaN highest.
     sig_key = F.coalesce(F.when(F.isnan("signal"), F.lit(float("inf"))).otherwise(F.col("signal")),
                          F.lit(float("-inf")))
     flagged = events.select("device", "guid", "signal", "event_time", "arrival_time",
                             F.col("signal").isNull().alias("_signal_null"), sig_key.alias("_sig_key"))
-    return flagged.groupBy("device").applyInPandasWithState(
+    states = flagged.groupBy("device").applyInPandasWithState(
         update, out_schema, state_schema, "update", GroupStateTimeout.NoTimeout)
+    # pandas has one value for missing and NaN, so NaN comes back as a flag.
+    return states.withColumn("last_signal", F.when(F.col("not_a_number"), F.lit(math.nan)).otherwise(
+        F.col("last_signal"))).drop("not_a_number")
 
 
 def _state_best(row: tuple) -> tuple:
