@@ -12,6 +12,7 @@ what comes before and unpacked with a few array operations.
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Iterator
 
@@ -30,6 +31,8 @@ TRAILER = 5 * 8
 NO_ID = -1 << 63
 #: Text that is encoded at once.
 BATCH_BYTES = 8_000_000
+#: Distinct words whose ids a worker remembers, about 60 MB.
+KNOWN_WORDS = 1_000_000
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -116,12 +119,13 @@ class Reader:
         return self.ids(int(self.ends[n - 1]) if n else 0, int(self.ends[n]))
 
 
+@functools.lru_cache(1)
 def _encoder(tokenizer_json: str):
     """A function from a list of texts to (all their ids, ids per text).
 
     Byte-level pairs never join across a space between two words, so each distinct
-    word of a batch is encoded once.  Texts where spaces meet other white space are
-    encoded as they are."""
+    word is encoded once and remembered, also for the worker's next tasks.  Texts
+    where spaces meet other white space are encoded as they are."""
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -134,20 +138,35 @@ def _encoder(tokenizer_json: str):
     def plain(texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, np.uint32) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    # All words met so far, their ids in a row, and where each word's ids end.
+    words, flat, ends = pa.array([], pa.string()), np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def learn(new: pa.Array) -> None:
+        nonlocal words, flat, ends
+        listed = new.to_pylist()
+        found = plain([" " + " ".join(listed[i:i + 1000]) for i in range(0, len(listed), 1000)])
+        ids = np.concatenate(found)
+        words = pa.concat_arrays([words, new])
+        ends = np.r_[ends, np.r_[np.flatnonzero(opens[ids])[1:], len(ids)] + len(flat)]
+        flat = np.concatenate([flat, ids])
+
     def by_word(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        nonlocal words, flat, ends
         split = pc.split_pattern(texts, " ")
         sizes = pc.list_value_length(split).to_numpy(zero_copy_only=False)
         # The first word of a text has no space before it.
         first = np.zeros(int(sizes.sum()), bool)
         first[np.r_[0, np.cumsum(sizes)[:-1]]] = True
         coded = split.flatten().dictionary_encode()
-        known = coded.dictionary.to_pylist()
-        found = plain([" " + " ".join(known[i:i + 1000]) for i in range(0, len(known), 1000)])
-        flat = np.concatenate(found)
-        starts = np.flatnonzero(opens[flat])
-        lengths = np.diff(np.r_[starts, len(flat)])
-        at = coded.indices.to_numpy()
-        heads = plain([known[i] for i in at[first]])
+        if len(words) > KNOWN_WORDS:
+            words, flat, ends = words[:0], flat[:0], ends[:1]
+        new = coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, words)))
+        if len(new):
+            learn(new)
+        place = pc.index_in(coded.dictionary, words).to_numpy()
+        at = place[coded.indices.to_numpy()]
+        heads = plain(coded.dictionary.take(coded.indices.filter(pa.array(first))).to_pylist())
+        starts, lengths = ends[:-1], np.diff(ends)
         n = lengths[at]
         n[first] = [len(x) for x in heads]
         begin = np.r_[0, np.cumsum(n)]
