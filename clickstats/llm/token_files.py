@@ -264,7 +264,8 @@ def read_documents(files: DataFrame, digest, kind: str) -> DataFrame:
                             "digest": [digest(tokens[a - begin:b - begin]) for a, b in zip(starts, part, strict=True)],
                         })
 
-    spread = files.select("path", "first_id").repartition("path")
+    # With a number, since rows of a few bytes would otherwise be merged into one task.
+    spread = files.select("path", "first_id").repartition(max(1, files.count()), "path")
     return spread.mapInArrow(read, f"doc_id long, start long, n_tokens long, digest {kind}")
 
 

@@ -28,6 +28,8 @@ LEAST_SHARED = 100
 ARCHIVE_BYTES = 512 << 20
 #: Records next to each other are read together up to this many bytes.
 RANGE_BYTES = 4 << 20
+#: What one task reads of the packages.
+TASK_BYTES = 32 << 20
 DATE = "2024-03-01T00:00:00Z"
 
 
@@ -174,7 +176,8 @@ def record_ranges(archives: DataFrame) -> DataFrame:
                     "offset": pa.array([r[0] for r in ranges], pa.int64()),
                     "length": pa.array([r[1] for r in ranges], pa.int64())})
 
-    return archives.select("path").repartition("path").mapInArrow(locate, "path string, offset long, length long")
+    spread = archives.select("path").repartition(max(1, archives.count()), "path")
+    return spread.mapInArrow(locate, "path string, offset long, length long")
 
 
 def _records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -217,7 +220,10 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, schema=ROW)
 
     kind = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
-    return record_ranges(archives).repartition("path", "offset").mapInArrow(read, kind)
+    ranges = saved(record_ranges(archives), "record_ranges")
+    # With a number, since rows of a few bytes would otherwise be merged into one task.
+    tasks = 1 + (ranges.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    return ranges.repartition(tasks, "path", "offset").mapInArrow(read, kind)
 
 
 ROW = pa.schema([
