@@ -87,11 +87,15 @@ def run_format(lines: DataFrame, out_path: str, zone: str = DEFAULT_ZONE) -> For
 def access_log_format(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Raw lines to formatted ``time, url, traffic, ip`` records, written as text.
 
-    Returns the formatted records; short lines are rejected, not fatal.
+    Returns the formatted records; short lines are rejected, not fatal.  Each line
+    is parsed once: the text is written from the stored records.
     """
-    lines = raw_lines(spark, folder)
-    run_format(lines, new_run_dir(spark, "formatted") + "/text", zone)
-    return logs.format_access(lines, zone)
+    run_dir = new_run_dir(spark, "formatted")
+    parsed = logs.format_access(raw_lines(spark, folder), zone)
+    parsed.write.parquet(run_dir + "/records")
+    records = spark.read.schema(parsed.schema).parquet(run_dir + "/records")
+    records.select(logs.formatted_text().alias("value")).write.text(run_dir + "/text")
+    return records
 
 
 def log_time_normalize(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -189,14 +193,11 @@ def log_bad_rows(spark: SparkSession, folder: str, prefix: str = logs.DEFAULT_PR
     the clean table, then returns the quarantine table.
     """
     run_dir = new_run_dir(spark, "quarantine")
-    split = logs.split_good_bad(formatted_lines(spark, folder), prefix).cache()
-    try:
-        split.where(F.col("reason").isNotNull()).select("value", "reason") \
-            .write.mode("overwrite").parquet(run_dir + "/bad")
-        good = split.where(F.col("reason").isNull())
-        write_clean(logs.clean_hits(good, load_lookup(spark, folder), prefix), run_dir + "/clean")
-    finally:
-        split.unpersist()
+    split = logs.split_good_bad(formatted_lines(spark, folder), prefix).withColumn("bad", F.col("reason").isNotNull())
+    split.write.partitionBy("bad").parquet(run_dir + "/split")
+    checked = spark.read.schema(split.schema).parquet(run_dir + "/split")
+    write_clean(logs.clean_hits(checked.where(~F.col("bad")), load_lookup(spark, folder), prefix), run_dir + "/clean")
+    checked.where("bad").select("value", "reason").write.parquet(run_dir + "/bad")
     return spark.read.schema("value STRING, reason STRING").parquet(run_dir + "/bad")
 
 
