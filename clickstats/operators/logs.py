@@ -224,15 +224,16 @@ def clean_formatted(lines: DataFrame, lookup: RangeLookup, prefix: str = DEFAULT
 
 
 def ingest_raw(lines: DataFrame, lookup: RangeLookup, zone: str = DEFAULT_ZONE,
-               prefix: str = DEFAULT_PREFIX) -> DataFrame:
+               prefix: str = DEFAULT_PREFIX, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw log lines straight to the clean access table (format, then clean).
 
     The formatted fields feed the clean rules directly, without a text round
-    trip: an empty IP is a trailing empty field, so the line drops.
+    trip: an empty IP is a trailing empty field, so the line drops.  ``keep`` names
+    columns of ``lines`` carried through.
     """
     f = format_fields(lines, zone).where("accepted")
     kept = f.where(keep_formatted(F.col("url"), F.col("ip")))
-    return clean_hits(kept, lookup, prefix, "time", "url", "traffic", "ip")
+    return clean_hits(kept, lookup, prefix, "time", "url", "traffic", "ip", keep)
 
 
 def extract_content(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:

@@ -257,3 +257,20 @@ HOURLY_VIDEO_VIEWS_SQL = _RAW_HITS + """
 SELECT day, CAST(substr(time, 12, 2) AS INTEGER) AS hour, count(*) AS views,
        count(DISTINCT cmsId) AS videos
 FROM hits WHERE cmsType = 'video' GROUP BY 1, 2"""
+
+# Every 'weblog' record, formatted or as it came.
+RELAYED_RECORDS_SQL = r"""
+WITH raw AS (
+  SELECT *, string_split(regexp_replace(try(decode(value)), ' +$', ''), ' ') AS t FROM topic_records WHERE topic = 'weblog'
+),
+fmt AS (
+  SELECT *, coalesce(len(t) >= 12 AND length(t[12]) >= 2, false) AS ok,
+         coalesce(epoch_ms(try_strptime(t[4] || ' ' || t[5], '[%d/%b/%Y:%H:%M:%S %z]')), 0) AS ms
+  FROM raw
+)
+SELECT CASE WHEN ok THEN 'weblog-formatted' ELSE 'weblog-rejected' END AS topic, key,
+       CASE WHEN ok THEN encode(concat_ws(chr(9), strftime(make_timestamp((ms + 28800000) * 1000), '%Y-%m-%d %H:%M:%S'),
+                                          substr(t[12], 2, length(t[12]) - 2), t[10], t[1]))
+            ELSE value END AS value,
+       partition AS source_partition, "offset" AS source_offset
+FROM fmt"""

@@ -18,3 +18,9 @@ BUCKETED_TABLE_SQL = SCAN_PARTITIONED_DAY_SQL
 EXPORTED_MEMBERS_SQL = "WITH " + _MEMBERS + """
 SELECT j->>'$.name' AS name, CAST(j->'$.favorite_numbers' AS BIGINT[]) AS favorite_numbers
 FROM member_lines WHERE j IS NOT NULL"""
+
+BYTES_PER_VIEW_SQL = """
+WITH v AS (SELECT * FROM published_views QUALIFY row_number() OVER (PARTITION BY day, cms_id ORDER BY id DESC) = 1),
+     t AS (SELECT * FROM published_traffic QUALIFY row_number() OVER (PARTITION BY day, cms_id ORDER BY id DESC) = 1)
+SELECT day, cms_id, times, traffic_sum, CASE WHEN times <> 0 THEN traffic_sum::DOUBLE / times END AS bytes_per_view
+FROM v JOIN t USING (day, cms_id)"""

@@ -4,9 +4,9 @@ The inputs are read as file streams (``readStream`` on the folder, narrowed to
 one table's files), run with ``availableNow`` into a sink under the shared work
 folder, and each function returns the sink's content as a DataFrame.  The
 broker-facing jobs read and write records with Kafka's columns (``key``,
-``value``, ``topic``, ``partition``, ``offset``, ``timestamp``); with Spark's
-Kafka connector on the classpath the same transforms run on
-``format("kafka")`` sources and sinks.
+``value``, ``topic``, ``partition``, ``offset``, ``timestamp``).  They use the
+broker that the session setting ``clickstats.kafka.servers`` names, which needs
+Spark's Kafka connector; without it, the table ``topic_records``.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from clickstats.session import new_run_dir, path_exists, read_table, table_path,
 from clickstats.sources import topics
 from clickstats.sources.access import CLEAN_SCHEMA, read_clean
 from clickstats.streaming import jobs
-from clickstats.streaming.sinks import VersionedSink, run_available, run_to_parquet, run_update
+from clickstats.streaming.sinks import BatchStore, VersionedSink, run_available, run_to_parquet, run_update
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, schema: str,
@@ -164,6 +164,35 @@ def stream_ip_sessions(spark: SparkSession, folder: str, gap: str = "30 minutes"
 
 # ------------------------------------------------------------ broker records
 
+def record_stream(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+    """Records of the named topics from the earliest offset, from the broker if there is one."""
+    if options := topics.broker(spark):
+        return spark.readStream.format("kafka").options(
+            **options, subscribe=",".join(names), startingOffsets="earliest").load()
+    return table_stream(spark, folder, "topic_records", jobs.TOPIC_SCHEMA)
+
+
+def topic_format_relay(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Raw log records formatted for a second topic, unusable ones sent to a dead-letter topic.
+
+    Each batch is stored under its number before it is published, so a restart stores
+    nothing twice; what a failed batch had published is published again."""
+    base = new_run_dir(spark, "topic_relay")
+    store = BatchStore(base + "/out")
+    schema = "topic STRING, key BINARY, value BINARY, source_partition INT, source_offset BIGINT"
+
+    def relay(batch: DataFrame, batch_id: int) -> None:
+        store.write(batch, batch_id)
+        if topics.broker(spark):
+            topics.publish(store.read(spark, schema).where(F.col("batch_id") == batch_id))
+
+    records = topics.relay_formatted(record_stream(spark, folder, ["weblog"]), zone)
+    run_available(records.writeStream.foreachBatch(relay), base + "/checkpoint")
+    if not path_exists(spark, base + "/out"):
+        return spark.createDataFrame([], schema)
+    return store.read(spark, schema).drop("batch_id")
+
+
 def topic_read_decode(spark: SparkSession, folder: str,
                       key_formats: dict[str, str] | None = None,
                       partitions: dict[str, list[int]] | None = None) -> DataFrame:
@@ -172,17 +201,18 @@ def topic_read_decode(spark: SparkSession, folder: str,
     ``key_formats`` names the subscribed topics and how their keys decode;
     ``partitions`` instead assigns given partitions of topics.
     """
-    records = table_stream(spark, folder, "topic_records", jobs.TOPIC_SCHEMA)
+    key_formats = key_formats or {"weblog": "string", "notice": "int"}
+    records = record_stream(spark, folder, list(key_formats))
     if partitions:
         records = topics.assigned(records, partitions)
-    decoded = topics.decode(records, key_formats or {"weblog": "string", "notice": "int"})
+    decoded = topics.decode(records, key_formats)
     return _appended(spark, decoded, "topic_decode")
 
 
 def topic_log_clean(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE,
                     prefix: str = logs.DEFAULT_PREFIX) -> DataFrame:
     """Forwarded log lines from the broker cleaned into hits with their position."""
-    records = table_stream(spark, folder, "topic_records", jobs.TOPIC_SCHEMA)
+    records = record_stream(spark, folder, ["weblog"])
     hits = topics.clean_log_records(records, access.load_lookup(spark, folder), zone, prefix)
     out, ckpt = _run_dir(spark, "topic_clean")
     run_to_parquet(hits, out, ckpt, partition_by=["day"])

@@ -211,6 +211,14 @@ def sample_rows(spark: SparkSession, folder: str, fraction: float = 0.01, seed:
     return read_table(spark, folder, "access_lines").sample(False, fraction, seed)
 
 
+def sample_exact_size(spark: SparkSession, folder: str, n: int = 1000, seed: int = 42,
+                      replacement: bool = False) -> DataFrame:
+    """A seeded random sample of exactly ``n`` log lines; all of them if there are fewer.
+
+    With ``replacement`` the ``n`` draws are independent of each other."""
+    return relational.exact_sample(read_table(spark, folder, "access_lines"), n, seed, replacement)
+
+
 def repartition_rows(spark: SparkSession, folder: str, n: int = 8) -> DataFrame:
     """Log lines spread round-robin over ``n`` partitions, written as ``n`` files."""
     out = new_run_dir(spark, "repartitioned")

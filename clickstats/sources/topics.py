@@ -11,7 +11,7 @@ of one key share a partition, as a broker's default partitioner does.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstats.functions.logtime import DEFAULT_ZONE
@@ -20,6 +20,33 @@ from clickstats.operators.geo import RangeLookup
 
 #: Partitions of a topic, unless it is set up with others.
 TOPIC_PARTITIONS = 8
+#: Session setting with the broker's addresses; needs Spark's Kafka connector.
+BROKER_CONF = "clickstats.kafka.servers"
+
+
+def broker(spark: SparkSession) -> dict[str, str]:
+    """Connection options of the session's broker; none if it isn't set."""
+    servers = spark.conf.get(BROKER_CONF, None)
+    return {"kafka.bootstrap.servers": servers} if servers else {}
+
+
+def publish(records: DataFrame) -> None:
+    """Send key, value and topic of each record to the session's broker."""
+    records.select("key", "value", "topic").write.format("kafka").options(**broker(records.sparkSession)).save()
+
+
+def relay_formatted(records: DataFrame, zone: str = DEFAULT_ZONE, source: str = "weblog",
+                    formatted: str = "weblog-formatted", rejected: str = "weblog-rejected") -> DataFrame:
+    """A record for each record of topic ``source``: its log line formatted, or unchanged for ``rejected``.
+
+    Rejected are values that aren't UTF-8 text or that the format step doesn't accept."""
+    lines = records.where(F.col("topic") == source).select(
+        "key", F.col("value").alias("raw"), F.col("partition").alias("source_partition"),
+        F.col("offset").alias("source_offset"), utf8_text(F.col("value")).alias("value"))
+    return logs.format_fields(lines, zone).select(
+        F.when(F.col("accepted"), formatted).otherwise(rejected).alias("topic"), "key",
+        F.when(F.col("accepted"), F.encode(logs.formatted_text(), "UTF-8")).otherwise(F.col("raw")).alias("value"),
+        "source_partition", "source_offset")
 
 
 def utf8_text(b: Column) -> Column:
@@ -101,9 +128,11 @@ def write_records(records: DataFrame, target: str, partitions: int = TOPIC_PARTI
     partition's records are cut into as many files as their volume asks for, each
     written by a task of its own, so a busy key doesn't wait for one task.
 
-    ``target`` is a folder on shared storage.  To publish to a broker instead,
-    write ``records`` with ``format("kafka")`` and the broker's options.
+    ``target`` is a folder on shared storage.  If the session has a broker, the records
+    are published to it too, each key's from one task so that they stay in order.
     """
+    if broker(records.sparkSession):
+        publish(records.repartition("key").sortWithinPartitions("key", "position"))
     keyed = records.withColumn("partition", F.pmod(F.hash("key"), F.lit(partitions)).cast("int"))
     ordered = keyed.repartitionByRange("partition", "position").sortWithinPartitions("partition", "position")
     ordered.write.mode("overwrite").partitionBy("partition").parquet(target)
