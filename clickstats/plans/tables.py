@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from clickstats.functions.text import split_keep_inner
 from clickstats.operators import relational, reports
 from clickstats.session import new_run_dir, read_table, table_path, unique_name
-from clickstats.sources.records import parse_members, parse_students, well_formed, with_age_number
+from clickstats.sources.records import (
+    further_fields, parse_members, parse_students, well_formed, with_age_number,
+)
 
 
 def members(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,8 +35,11 @@ def students(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------- scans
 
 def scan_json_members(spark: SparkSession, folder: str) -> DataFrame:
-    """Every member line as a record; malformed lines keep their text."""
-    return members(spark, folder)
+    """Every member line as a record; malformed lines keep their text.
+
+    Keys that only some lines have become columns of their inferred type."""
+    lines = read_table(spark, folder, "member_json")
+    return parse_members(lines, further=further_fields(lines))
 
 
 def scan_delimited_students(spark: SparkSession, folder: str) -> DataFrame:

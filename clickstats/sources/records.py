@@ -11,8 +11,11 @@ in ``_corrupt_record`` with every other field null.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from clickstats.functions.text import INT_TEXT, int_or_null, is_int_text, split_all
 
@@ -25,14 +28,37 @@ STUDENT_SCHEMA = "id BIGINT, name STRING, phone STRING, email STRING"
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
-def parse_members(lines: DataFrame, col: str = "value") -> DataFrame:
-    """Every JSON line as a member row (malformed lines: fields null, text kept)."""
-    # The JSON parser accepts blank text, and stops reading after the first object.
-    whole = F.col(col).rlike(r"^\s*\{(?s:.*)\}\s*\z")
-    text = F.when(F.col(col).isNull() | whole, F.col(col)).otherwise(F.lit("{"))
-    parsed = lines.select(F.col(col).alias("_line"), F.from_json(text, MEMBER_SCHEMA, _JSON_OPTIONS).alias("_m"))
+def _one_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object, as far as its ends and what follows the object show."""
+    ends = text.rlike(r"^\s*\{(?s:.*)\}\s*\z")
+    # JSON parsers stop after the first object.  A second one on the line makes a list of
+    # two, or no list at all; only lines that look like it are parsed for that.
+    two = text.rlike(r"\}\s*(,\s*)?[^\s,}\]\"]")
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1
+    return ends & F.when(two, F.coalesce(alone, F.lit(False))).otherwise(True)
+
+
+def further_fields(lines: DataFrame, col: str = "value") -> StructType:
+    """The keys of all lines' objects that members don't declare, with their inferred types."""
+    objects = lines.where(_one_object(F.col(col))).select(F.try_parse_json(col).alias("v"))
+    found = objects.agg(F.schema_of_variant_agg("v")).first()[0]
+    if not found.startswith("OBJECT<"):
+        return StructType()
+    for pattern, name in ((r"\bOBJECT<", "STRUCT<"), (r"\bDECIMAL\(\d+, ?\d+\)", "DOUBLE"), (r"\b(VOID|VARIANT)\b", "STRING")):
+        found = re.sub(pattern, name, found)
+    return StructType([f for f in DataType.fromDDL(found) if f.name not in MEMBER_COLUMNS])
+
+
+def parse_members(lines: DataFrame, col: str = "value", further: StructType | None = None) -> DataFrame:
+    """Every JSON line as a member row (malformed lines: fields null, text kept).
+
+    ``further`` fields become columns too; all columns are in name order."""
+    text = F.when(F.col(col).isNull() | _one_object(F.col(col)), F.col(col)).otherwise(F.lit("{"))
+    schema = StructType([*DataType.fromDDL(f"STRUCT<{MEMBER_SCHEMA}>"), *(further or [])])
+    parsed = lines.select(F.col(col).alias("_line"), F.from_json(text, schema, _JSON_OPTIONS).alias("_m"))
     kept = F.when(F.col("_m._corrupt_record").isNotNull(), F.col("_line")).alias("_corrupt_record")
-    return parsed.select(kept, *[f"_m.{c}" for c in MEMBER_COLUMNS[1:]])
+    names = sorted(f.name for f in schema if f.name != "_corrupt_record")
+    return parsed.select(kept, *[F.col("_m").getField(name).alias(name) for name in names])
 
 
 def well_formed(members: DataFrame) -> DataFrame:

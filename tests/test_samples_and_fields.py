@@ -9,6 +9,7 @@ import pytest
 from clickstats.operators.moves import moves
 from clickstats.operators.relational import exact_sample
 from clickstats.sources import json_fields, topics
+from clickstats.sources.records import further_fields, parse_members
 
 
 @pytest.fixture(scope="module")
@@ -59,3 +60,17 @@ def test_records_go_to_the_broker_that_is_set(spark, tmp_path):
             topics.write_records(records, str(tmp_path / "out"))
     finally:
         spark.conf.unset(topics.BROKER_CONF)
+
+
+def test_members_with_further_keys_and_two_objects(spark):
+    lines = ['{"id": 2, "nick": "a", "age": 5}', '{"id": 4, "score": 1.5, "in": {"k": [1]}}', '{"id": 6} {"id": 8}',
+             '{"id": 6}, {"id": 8}', '{"id": 10, "address": {"city": "} x"}, "name": "n"}', "", None]
+    table = spark.createDataFrame([(x,) for x in lines], "value string")
+    further = further_fields(table)
+    assert further.simpleString() == "struct<in:struct<k:array<bigint>>,nick:string,score:double>"
+    rows = parse_members(table, further=further).collect()
+    assert rows[0].__fields__ == ["_corrupt_record", "address", "age", "favorite_numbers", "id", "in", "name", "nick",
+                                  "salary", "score"]
+    assert [r["id"] for r in rows] == [2, 4, None, None, 10, None, None]
+    assert [r["_corrupt_record"] for r in rows] == [None, None, lines[2], lines[3], None, "", None]
+    assert (rows[0]["nick"], rows[1]["score"], rows[4]["address"]["city"]) == ("a", 1.5, "} x")
