@@ -1,9 +1,9 @@
-"""Repeated runs of lines, found by content-defined chunks.
+"""Repeated runs of lines, however short and wherever they stand.
 
-A text's lines are cut where a hash rolling over the last two lines says so.  The
-cuts depend on those lines alone, so a block of lines that two documents share is
-cut alike in both, whatever comes before it.  Chunks of several lines that occur
-more than once are then compared byte by byte and removed but for one.
+Every line is compared together with the next one.  A run of lines that two places
+share is a row of such pairs, so it is found whole, up to its first and last line,
+whatever stands around it.  Blank lines between two lines don't count: a lone line
+that occurs often, with a blank one beside it, isn't a run.
 """
 
 from __future__ import annotations
@@ -13,58 +13,54 @@ from pyspark.sql import functions as F
 
 from .common import let, with_key
 
-#: On average one line in this many ends a chunk.
-LINES = 4
-ROLL = 2
+#: What makes a line other than blank.
+CONTENT = r"[^\x20\x09-\x0D]"
 
 
-def _chunks(text: Column) -> Column:
-    """The chunks of a text in order: (first line, lines, body)."""
+def _lines(text: Column) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), "\n")
 
-    def cut(lines: Column) -> Column:
-        n = F.size(lines)
-        hashes = F.transform(lines, lambda x: F.xxhash64(x))
-        rolls = let(hashes, lambda h: F.transform(h, lambda x, i: F.xxhash64(
-            F.slice(h, F.greatest(i + 2 - ROLL, F.lit(1)), ROLL))))
-        marked = F.transform(rolls, lambda r, i: F.when((F.pmod(r, F.lit(LINES)) == 0) | (i + 1 == n), i + 1))
-        ends = F.array_compact(marked)
-        return let(ends, lambda e: F.transform(e, lambda end, k: let(
-            F.when(k == 0, 0).otherwise(F.get(e, k - 1)), lambda begin: F.struct(
-                begin.alias("first"), (end - begin).alias("lines"),
-                F.array_join(F.slice(lines, begin + 1, end - begin), "\n").alias("body")))))
 
-    return let(F.split(F.coalesce(text, F.lit("")), "\n"), cut)
+def _pairs(text: Column) -> Column:
+    """Each line with content and the next such line: (first, last, digest); the last line's pair is null but for first."""
+
+    def pair(lines: Column) -> Column:
+        numbered = F.transform(lines, lambda x, i: F.when(x.rlike(CONTENT), i))
+        return let(F.array_compact(numbered), lambda at: F.transform(at, lambda i, k: F.struct(
+            i.alias("first"), F.get(at, k + 1).alias("last"),
+            F.unhex(F.sha2(F.concat(F.get(lines, i), F.lit("\n"), F.get(lines, F.get(at, k + 1))), 256)).alias("digest"))))
+
+    return let(_lines(text), pair)
 
 
 def without_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, text without repeated chunks, n_lines, n_removed.
+    """One row per document: doc_id, text without repeated runs of lines, n_lines, n_removed.
 
-    Of equal chunks with two lines or more, that in the document with the smallest
-    doc_id stays, the first one there.  Chunks of one line stay.  Null texts stay
-    null and have one empty line; rows that repeat a doc_id and its text are one
+    A line goes if it is part of two or more lines in a row that occur earlier too:
+    in a document with a smaller doc_id, or further up in the same one.  So the first
+    place of every line stays.  Blank lines go with the run around them.  Null texts
+    stay null and have one empty line; rows that repeat a doc_id and its text are one
     document and are treated alike.
     """
     keyed = with_key(docs).select("doc_id", "text", "text_key")
-    chunks = keyed.select("doc_id", "text_key", F.explode(_chunks(F.col("text"))).alias("c")).where(
-        "c.lines > 1").select("doc_id", "text_key", "c.first", "c.body", F.sha2("c.body", 256).alias("digest"))
+    pairs = keyed.select("doc_id", "text_key", F.explode(_pairs(F.col("text"))).alias("p")).where(
+        "p.last is not null").select("doc_id", "text_key", "p.first", "p.last", "p.digest")
     place = F.struct("doc_id", "text_key", "first")
-    # Grouping by the body compares the bytes; the digest stands for it from then on.
-    repeated = chunks.groupBy("digest", "body").agg(
-        F.min(place).alias("keeper"), F.max(place).alias("latest")).where("keeper < latest").select("digest", "keeper")
-    surplus = chunks.join(repeated, "digest").where(~place.eqNullSafe(F.col("keeper"))).groupBy("doc_id", "text_key").agg(
-        F.collect_set("first").alias("gone"))
+    repeated = pairs.groupBy("digest").agg(
+        F.min(place).alias("earliest"), F.max(place).alias("latest")).where("earliest < latest").select("digest", "earliest")
+    surplus = pairs.join(repeated, "digest").where(place > F.col("earliest")).groupBy("doc_id", "text_key").agg(
+        F.flatten(F.collect_set(F.sequence("first", "last"))).alias("gone"))
     found = keyed.join(surplus.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "gone"),
                        keyed["doc_id"].eqNullSafe(F.col("id")) & (keyed["text_key"] == F.col("key")), "left")
-    gone = F.coalesce("gone", F.array().cast("array<int>"))
 
-    def rest(all_chunks: Column) -> Column:
-        return let(F.filter(all_chunks, lambda c: ~F.array_contains(gone, c["first"])), lambda kept: F.struct(
-            F.array_join(F.transform(kept, lambda c: c["body"]), "\n").alias("text"),
-            F.aggregate(kept, F.lit(0), lambda a, c: a + c["lines"]).alias("lines")))
+    def rest(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
+        return let(kept, lambda at: F.struct(
+            F.array_join(F.transform(at, lambda i: F.get(lines, i)), "\n").alias("text"), F.size(at).alias("lines")))
 
-    n_lines = F.size(F.split(F.coalesce("text", F.lit("")), "\n"))
+    n_lines = F.size(_lines(F.col("text")))
     untouched = F.struct(F.col("text"), n_lines.alias("lines"))
     return found.select(
-        "doc_id", F.when(F.size(gone) == 0, untouched).otherwise(let(_chunks(F.col("text")), rest)).alias("left"),
+        "doc_id", F.when(F.col("gone").isNull(), untouched).otherwise(let(_lines(F.col("text")), rest)).alias("left"),
         n_lines.cast("long").alias("n_lines"),
     ).select("doc_id", "left.text", "n_lines", (F.col("n_lines") - F.col("left.lines")).alias("n_removed"))
