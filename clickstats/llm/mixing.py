@@ -106,11 +106,12 @@ def take(placed: DataFrame, plan: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def mix(docs: DataFrame, domains: Mapping[str, str], weights: Mapping[str, Mapping[str, float]],
-        share: float = 0.5, max_epochs: int = 4, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+        share: float = 1.0, max_epochs: int = 4, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
     """The documents' places in the tree with n_tokens, and the plan that mixes them.
 
-    A token is a word between white space.  Sources without any token give no
-    document.  ``take`` applies the plan, to this table or to the documents.
+    The budget is ``share`` of all tokens; with all of them, the weights alone decide
+    what is left out or repeated.  A token is a word between white space.  Sources
+    without any token give no document.  ``take`` applies the plan, to this table or to the documents.
     """
     n_tokens = F.size(words(F.col("text"))).cast("long").alias("n_tokens")
     counted = saved(place_in_tree(docs, domains, n_tokens), "mixing")

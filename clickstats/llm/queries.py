@@ -79,7 +79,7 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents that make up half the corpus' tokens at the target weights, by epoch."""
+    """As many tokens as the corpus has, in documents at the target weights, by epoch."""
     counted, plan = mixing.mix(read_table(spark, folder, "documents"), DOMAINS, WEIGHTS)
     return mixing.take(counted, plan).select("doc_id", "domain", "language", "origin", "n_tokens", "epoch")
 
