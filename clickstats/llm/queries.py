@@ -6,16 +6,20 @@ with texts and ids summed up as counts and checksums.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstats.session import read_table
 
-from . import (decontamination, lattice, line_chunks, mixing, quality, repeated_spans, sharding, simhash, token_files,
-               web_archives)
+from . import (chat_format, decontamination, lattice, line_chunks, mixing, quality, ranked_search, repeated_spans, sharding, simhash,
+               token_files, web_archives)
+from .common import saved
 
 #: Which sources belong to which domain, by pattern of the source's name.
 DOMAINS = {"crawl": r"^src0$", "web": r"^src[1-9]$", "reference": r"^src1\d$"}
@@ -100,3 +104,34 @@ def packed_ids(docs: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The token ids of all documents in packed files, one row per document."""
     return packed_ids(read_table(spark, folder, "documents"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item's words best."""
+    return ranked_search.best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def formatted_conversations(messages: DataFrame) -> DataFrame:
+    """Writes the conversations as training text and reads back what each says and what is learnt from it."""
+    stored = saved(chat_format.format_conversations(messages), "chat_format")
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text, loss in zip(batch["text"], batch["loss"], strict=True):
+                text, said, learnt, chars = text.as_py(), hashlib.sha256(), hashlib.sha256(), 0
+                turns = chat_format.parse_turns(text)
+                for turn in turns:
+                    content = "".join(x.get("text", "") for x in turn["parts"])
+                    said.update(f"{turn['role']}\n{content}\n".encode())
+                for piece in chat_format.loss_texts(text, loss.as_py()):
+                    learnt.update(piece.encode())
+                    chars += len(piece)
+                rows.append((len(turns), said.hexdigest(), chars, learnt.hexdigest(), len(text)))
+            names = ["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+            digests = zip(*rows, strict=True) if rows else [[]] * len(names)
+            yield pa.RecordBatch.from_arrays([batch["conv_id"], *map(pa.array, digests)], ["conv_id", *names])
+
+    kind = stored.schema["conv_id"].dataType.simpleString()
+    return stored.select("conv_id", "text", "loss").mapInArrow(
+        each, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
