@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from clickstats.session import completed_builds
+
 
 # With a single stateful operator, drop late rows by the watermark of the
 # current batch (greatest event time of earlier batches minus the delay) rather
@@ -76,6 +78,10 @@ class BatchStore:
         reader = spark.read if schema is None else spark.read.schema(schema + ", batch_id BIGINT")
         return reader.parquet(self.path)
 
+    def last(self, spark: SparkSession) -> int | None:
+        """The number of the last batch written whole."""
+        return max((int(x.rpartition("=")[2]) for x in completed_builds(spark, self.path)), default=None)
+
 
 class VersionedSink:
     """Sink for update and complete output modes.
