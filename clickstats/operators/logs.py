@@ -28,6 +28,8 @@ CLEAN_SCHEMA = (
     "city STRING, time STRING, day STRING"
 )
 UNKNOWN_CITY = "unknown"
+#: The day of hits whose time can't be read, which becomes epoch 0.
+UNREADABLE_DAY = "19700101"
 
 
 # ---------------------------------------------------------------- format step
@@ -187,19 +189,19 @@ def clean_columns(time: Column, url: Column, traffic: Column, ip: Column,
     return bad, cols
 
 
-def clean_hits(fields: DataFrame, lookup: RangeLookup, prefix: str = DEFAULT_PREFIX,
+def clean_hits(fields: DataFrame, lookup: RangeLookup | None, prefix: str = DEFAULT_PREFIX,
                time: str = "_f_time", url: str = "_f_url", traffic: str = "_f_traffic",
                ip: str = "_f_ip", keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean eight-column hits from rows already past ``keep_line``.
 
     Rows that fail parsing become the sentinel ``('', '', 0, 0, '', '', '', '')``.
-    Good rows get the city of the range holding their address, else 'unknown'.
-    ``keep`` names input columns carried through in front of the hit columns.
+    Good rows get the city of the range holding their address, else 'unknown'; without
+    a ``lookup`` all cities are unknown.  ``keep`` names input columns carried through in front of the hit columns.
     """
     fields = with_segments(fields, url, prefix)
     bad, cols = clean_columns(F.col(time), F.col(url), F.col(traffic), F.col(ip), prefix, F.col("_segs"))
     staged = fields.select(*keep, bad.alias("_bad"), *[c.alias(k) for k, c in cols.items()])
-    located = with_range_value(
+    located = staged.withColumn("_rcity", F.lit(UNKNOWN_CITY)) if lookup is None else with_range_value(
         staged, F.when(~F.col("_bad"), ipv4_number(F.col("ip"))), lookup, "_rcity",
         missing=F.lit(UNKNOWN_CITY),
     )
@@ -223,7 +225,7 @@ def clean_formatted(lines: DataFrame, lookup: RangeLookup, prefix: str = DEFAULT
     return clean_hits(f.where(keep_line(F.col("_nfields"), F.col("_f_url"))), lookup, prefix)
 
 
-def ingest_raw(lines: DataFrame, lookup: RangeLookup, zone: str = DEFAULT_ZONE,
+def ingest_raw(lines: DataFrame, lookup: RangeLookup | None, zone: str = DEFAULT_ZONE,
                prefix: str = DEFAULT_PREFIX, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw log lines straight to the clean access table (format, then clean).
 

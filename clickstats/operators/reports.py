@@ -66,6 +66,12 @@ def traffic_by_video(hits: DataFrame, day: str, n: int | None = None) -> DataFra
     return out if n is None else out.limit(n)
 
 
+def video_day_sums(hits: DataFrame) -> DataFrame:
+    """Views and bytes of every video on every day, under the names of the published tables."""
+    return video_hits(hits, None).groupBy("day", F.col("cmsId").alias("cms_id")).agg(
+        F.count("*").alias("times"), F.sum("traffic").alias("traffic_sum"))
+
+
 def all_day_reports(hits: DataFrame) -> DataFrame:
     """Every day's three reports from one aggregate to (day, city, content id).
 

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickstats.functions.ip import ipv4_number
+from clickstats.functions.logtime import DEFAULT_ZONE
 from clickstats.functions.text import split_all, split_keep_inner
 from clickstats.operators.geo import RangeLookup, with_range_value
+from clickstats.operators.logs import UNREADABLE_DAY
 from clickstats.operators.relational import words
 
 DEVICE_SCHEMA = (
@@ -172,6 +174,31 @@ def lines_with_city(lines: DataFrame, lookup: RangeLookup, how: str = "left") ->
     return joined.select("value", "ip", "city")
 
 
+def silences(events: DataFrame, gap: str = "6 hours") -> DataFrame:
+    """One row each time a device has sent nothing for over ``gap``: since when, and after how many readings.
+
+    The clock is the latest arrival of any device.  A row comes once the clock has
+    passed, whether or not the device speaks again, and the device's state goes with it
+    (append mode).  Readings exactly ``gap`` apart are no silence: the watermark stays a
+    millisecond, its own unit, behind the clock."""
+    spells = events.withWatermark("arrival_time", "1 millisecond").groupBy("device", F.session_window("arrival_time", gap))
+    return spells.agg(F.max("arrival_time").alias("silent_since"), F.count("*").alias("readings")).select(
+        "device", "silent_since", "readings")
+
+
+def window_traffic(hits: DataFrame, width: str = "10 minutes", delay: str = "10 minutes", zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Hits and bytes per window and content type, each once, when its window closes (append mode).
+
+    A window closes when the latest hit is ``delay`` past its end; later hits in it are
+    dropped.  ``hits`` are clean hits with times as text in ``zone``; sentinel rows and
+    unreadable times don't count."""
+    at = F.to_timestamp(F.concat("time", F.lit(zone)), "yyyy-MM-dd HH:mm:ssXXX")
+    timed = hits.where(~F.col("day").isin("", UNREADABLE_DAY)).select(at.alias("at"), "cmsType", "traffic")
+    return timed.withWatermark("at", delay).groupBy(F.window("at", width).alias("w"), "cmsType").agg(
+        F.count("*").alias("hits"), F.sum("traffic").alias("traffic")).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cmsType", "hits", "traffic")
+
+
 def device_file_stream(spark, root: str, fmt: str = "parquet", files_per_batch: int = 1) -> DataFrame:
     """Device reading files (CSV, JSON Lines or Parquet) under ``arrival_day=``
     folders as a stream with a declared schema; the folder value becomes the

@@ -7,16 +7,18 @@
 * ``BatchStore``: an external store written once per batch id, so a batch
   replayed after a failure replaces its own output instead of adding to it.
 
-Every run uses ``trigger(availableNow=True)``: it processes what is available,
-in as many micro-batches as the source's limits allow, and stops; rerunning on
-the same checkpoint picks up only new input.
+Runs process what is available, in as many micro-batches as the source's limits
+allow, and stop; ``start`` can also keep a stream running.  Running again on the
+same checkpoint picks up only new input.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickstats.session import completed_builds
 
@@ -27,10 +29,13 @@ from clickstats.session import completed_builds
 CURRENT_WATERMARK_FOR_LATE_ROWS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, state_partitions: int | None = None,
-                  conf: dict[str, str] | None = None) -> None:
-    """Start a stream over all available input, wait for it, raise its error.
+def start(writer: DataStreamWriter, checkpoint: str, interval: str | None = None, table: str | None = None,
+          state_partitions: int | None = None, conf: dict[str, str] | None = None) -> StreamingQuery:
+    """Start a stream on ``checkpoint``, going on where an earlier run on it stopped.
 
+    With an ``interval`` such as ``1 minute`` the stream runs on and takes in what has
+    arrived each time; without one it ends when all that is there is in.  ``table`` names
+    a catalog table to append to, which other sessions can read meanwhile.
     ``state_partitions`` sets the number of state-store partitions of a stream
     starting on a new checkpoint (the checkpoint keeps it afterwards); by
     default the session's shuffle partitions apply.  ``conf`` holds further
@@ -41,21 +46,38 @@ def run_available(writer: DataStreamWriter, checkpoint: str, state_partitions: i
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     before = {k: spark.conf.get(k, None) for k in settings}
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        return writer.toTable(table) if table else writer.start()
     finally:
         for k, v in before.items():
             if v is None:
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def run_available(writer: DataStreamWriter, checkpoint: str, state_partitions: int | None = None,
+                  conf: dict[str, str] | None = None, table: str | None = None) -> None:
+    """Run a stream over all available input, wait for its end, raise its error (see ``start``)."""
+    query = start(writer, checkpoint, None, table, state_partitions, conf)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
+def stop_between_batches(query: StreamingQuery, wait: float = 0.1) -> None:
+    """Stop a running stream once the batch it works on is done; raises the stream's error."""
+    while query.isActive and query.status["isTriggerActive"]:
+        time.sleep(wait)
+    query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def run_to_parquet(stream: DataFrame, path: str, checkpoint: str,
                    partition_by: list[str] | None = None) -> None:
     """Append a stream's rows to Parquet files."""
