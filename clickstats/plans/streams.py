@@ -18,7 +18,7 @@ from clickstats.functions.logtime import DEFAULT_ZONE
 from clickstats.operators import logs
 from clickstats.plans import access
 from clickstats.session import new_run_dir, path_exists, read_table, table_path, unique_name
-from clickstats.sources import topics
+from clickstats.sources import intake, topics
 from clickstats.sources.access import CLEAN_SCHEMA, read_clean
 from clickstats.streaming import jobs
 from clickstats.streaming.sinks import BatchStore, VersionedSink, run_available, run_to_parquet, run_update
@@ -193,6 +193,21 @@ def topic_format_relay(spark: SparkSession, folder: str, zone: str = DEFAULT_ZON
     return store.read(spark, schema).drop("batch_id")
 
 
+def topic_daily_intake(spark: SparkSession, folder: str, partitions: list[intake.Partition] | None = None,
+                       zone: str = DEFAULT_ZONE) -> DataFrame:
+    """New records of topic partitions (default: all) fetched once for each day, every record stored once.
+
+    The table ``topic_records`` stands for the broker as it was on each day: a record is
+    there once its partition has reached its timestamp's day."""
+    records = read_table(spark, folder, "topic_records")
+    offsets = {p: days for p, days in intake.daily_offsets(records, zone).items() if partitions is None or p in partitions}
+    store = intake.TopicStore(spark, new_run_dir(spark, "topic_intake"))
+    every = sorted({day for days in offsets.values() for day in days})
+    for day in intake.days_between(every[0], every[-1]) if every else []:
+        store.take(records, {p: intake.end_offset(days, day) for p, days in offsets.items()}, day)
+    return store.records()
+
+
 def topic_read_decode(spark: SparkSession, folder: str,
                       key_formats: dict[str, str] | None = None,
                       partitions: dict[str, list[int]] | None = None) -> DataFrame:

@@ -308,3 +308,9 @@ FROM topic_records"""
 FORWARDED_LOG_RECORDS_SQL = """
 SELECT encode(split_part(file_name, '/', 1)) AS key, encode(value) AS value, 'weblog' AS topic
 FROM access_lines"""
+
+DAILY_INTAKE_SQL = """
+SELECT topic, partition, "offset",
+  strftime(max("timestamp" + INTERVAL 8 HOUR) OVER (PARTITION BY topic, partition ORDER BY "offset"), '%Y%m%d') AS run_day,
+  key, value
+FROM topic_records"""
