@@ -6,13 +6,14 @@ returns a DataFrame.  ``folder`` holds ``<table>.parquet`` inputs:
 and ``ip_cities`` (address ranges).  Outputs are written under the session's
 shared work folder (see ``clickstats.session``).
 
-Report jobs read the clean access table, which is built once per input and
-kept in the work folder, so each report reads only the day partitions it needs
-instead of re-parsing raw text.
+Report jobs read the clean access table, which is kept in the work folder and
+grows with the log, so each report reads only the day partitions it needs and
+parses only log files that are new.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import uuid
 from dataclasses import dataclass
@@ -31,6 +32,7 @@ from clickstats.session import (
 from clickstats.sources.access import (
     observed, read_clean, read_raw_lines, write_clean,
 )
+from clickstats.sources.growing import GrowingTable, arrival_day, load_history
 
 DEFAULT_REPORT_DAY = "20240310"
 log = logging.getLogger("clickstats")
@@ -237,28 +239,47 @@ def access_log_ingest(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE
 
 
 def clean_table(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE,
-                prefix: str = logs.DEFAULT_PREFIX) -> str:
-    """Path of the clean table built from ``folder``'s raw log, building it once.
+                prefix: str = logs.DEFAULT_PREFIX) -> GrowingTable:
+    """The clean table of ``folder``'s raw log, kept in the work folder and grown with the log.
 
-    Builds are keyed by the inputs' identity, so later jobs over the same
-    inputs reuse a completed build (one with a ``_SUCCESS`` marker).  Each build
-    writes its own folder and nothing is deleted, so an interrupted or
-    concurrent build never disturbs another.
+    If files were added to the log since it was last asked for, only they are parsed.
+    If a file that it holds was changed or removed, the table is built anew; so it is for
+    other address ranges.  Tables are never changed in place, so jobs that read one keep it.
     """
-    key = stable_dir(spark, "clean_access",
-                     table_path(folder, "access_lines"), table_path(folder, "ip_cities"),
-                     params=f"{zone}|{prefix}")
-    done = completed_builds(spark, key)
-    if done:
-        return done[0]
-    path = f"{key}/{uuid.uuid4().hex}"
-    run_ingest(spark, raw_lines(spark, folder), load_lookup(spark, folder), path, zone, prefix,
-               replace="all")
-    return path
+    log_path = table_path(folder, "access_lines")
+    base = stable_dir(spark, "clean_access", table_path(folder, "ip_cities"), params=f"{zone}|{prefix}|{log_path}")
+    version = hashlib.sha1(file_identity(spark, log_path).encode()).hexdigest()[:16]
+    lists = completed_builds(spark, base + "/*/files")
+    if current := [x for x in lists if f"-{version}-" in x]:
+        return GrowingTable(spark, current[0].rpartition("/files/")[0])
+    stored = F.concat_ws("|", "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    present = spark.read.schema("value STRING").parquet(log_path).select(
+        stored.alias("file_name"), F.col("_metadata.file_path").alias("path")).distinct()
+    lookup, read = load_lookup(spark, folder), lambda *paths: spark.read.schema("value STRING").parquet(
+        *paths).select("value", stored.alias("file_name"))
+    for path in sorted({x.rpartition("/files/")[0] for x in lists}):
+        table = GrowingTable(spark, path)
+        if table.files().join(present, "file_name", "left_anti").isEmpty():
+            new = [x["path"] for x in present.join(table.files(), "file_name", "left_anti").select("path").collect()]
+            if not new or table.take_in(read(*new), lookup, zone, prefix, version):
+                return table
+    table = GrowingTable(spark, f"{base}/{uuid.uuid4().hex}")
+    table.take_in(read(log_path), lookup, zone, prefix, version)
+    return table
 
 
 def clean_hits(spark: SparkSession, folder: str, days: list[str] | None = None) -> DataFrame:
-    return read_clean(spark, clean_table(spark, folder), days)
+    """The clean hits of ``folder``'s raw log, of some ``days`` or all; sentinel rows have a null day."""
+    return clean_table(spark, folder).read(days).drop("file_name")
+
+
+def clean_table_grow(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean table grown by each day's new log files, and how late lines fill up the days."""
+    lines, lookup = raw_lines(spark, folder), load_lookup(spark, folder)
+    table = GrowingTable(spark, new_run_dir(spark, "clean_growing"))
+    for load in sorted(x[0] for x in lines.select(arrival_day()).distinct().collect()):
+        table.take_in(lines.where(arrival_day() == load), lookup)
+    return load_history(table)
 
 
 def scan_partitioned_day(spark: SparkSession, folder: str, days: list[str] | None = None) -> DataFrame:
@@ -305,7 +326,7 @@ def video_views_top_sql(spark: SparkSession, folder: str, day: str = DEFAULT_REP
                         n: int | None = None) -> DataFrame:
     """The one-day view ranking in SQL over a named view, the day a bound parameter."""
     view = unique_name("clean_access")
-    read_clean(spark, clean_table(spark, folder)).createOrReplaceTempView(view)
+    clean_hits(spark, folder).createOrReplaceTempView(view)
     out = spark.sql(VIDEO_VIEWS_TOP_QUERY, args={"view": view, "day": day})
     return out if n is None else out.limit(n)
 

@@ -274,3 +274,13 @@ SELECT CASE WHEN ok THEN 'weblog-formatted' ELSE 'weblog-rejected' END AS topic,
             ELSE value END AS value,
        partition AS source_partition, "offset" AS source_offset
 FROM fmt"""
+
+#: Clean hits with the file that each came in.
+_FILE_HITS = _RAW_HITS.replace("SELECT value,", "SELECT file_name, value,").replace(
+    "SELECT t[1] AS ip", "SELECT file_name, t[1] AS ip").replace("SELECT strftime(", "SELECT file_name, strftime(").replace(
+    "hits AS (\n  SELECT\n", "hits AS (\n  SELECT file_name,\n")
+
+CLEAN_TABLE_GROWTH_SQL = _FILE_HITS + """,
+loads AS (
+  SELECT file_name[-14:-7] AS load_day, day, count(DISTINCT file_name) AS files, count(*) AS hits FROM hits GROUP BY 1, 2)
+SELECT *, sum(hits) OVER (PARTITION BY day ORDER BY load_day)::BIGINT AS total FROM loads"""

@@ -8,36 +8,95 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickstats.functions.logtime import DEFAULT_ZONE
 from clickstats.operators import logs, moves
+from clickstats.operators.logs import UNREADABLE_DAY
 from clickstats.plans import access, publish
 from clickstats.session import new_run_dir, read_table
 
-#: The day of hits whose time can't be read: epoch 0 in the log's zone.
-UNREADABLE_DAY = "19700101"
 #: The value of ``uid`` in the query part of a request path.
 _VISITOR = r"^[^?#]*\?(?:[^#]*?&)?uid=([^&#]*)"
 
 
+def known_visitors(lines: DataFrame, zone: str = DEFAULT_ZONE, prefix: str = logs.DEFAULT_PREFIX) -> DataFrame:
+    """Clean hits with a visitor and a readable time: visitor, time, cmsType, cmsId and day."""
+    fields = logs.format_fields(lines.select("value"), zone)
+    fields = fields.where("accepted").where(logs.keep_formatted(F.col("url"), F.col("ip")))
+    path = F.get(logs.raw_tokens(F.col("value")), 6)
+    fields = fields.withColumn("visitor", F.regexp_extract(path, _VISITOR, 1)).where("visitor != ''")
+    fields = logs.with_segments(fields, "url", prefix)
+    bad, hit = logs.clean_columns(*[F.col(c) for c in ("time", "url", "traffic", "ip")], prefix, F.col("_segs"))
+    return fields.where(~bad & (hit["day"] != UNREADABLE_DAY)).select(
+        "visitor", "time", *[hit[c].alias(c) for c in ("cmsType", "cmsId", "day")])
+
+
 def visitor_hits(lines: DataFrame, zone: str = DEFAULT_ZONE, prefix: str = logs.DEFAULT_PREFIX) -> DataFrame:
     """Content hits of known visitors: visitor, ts, type and id.
 
     Lines that repeat are one delivery made twice and count once.  Hits without a
     content type, a readable time or a visitor are left out.
     """
-    fields = logs.format_fields(lines.select("value").distinct(), zone)
-    fields = fields.where("accepted").where(logs.keep_formatted(F.col("url"), F.col("ip")))
-    path = F.get(logs.raw_tokens(F.col("value")), 6)
-    fields = fields.withColumn("visitor", F.regexp_extract(path, _VISITOR, 1)).where("visitor != ''")
-    fields = logs.with_segments(fields, "url", prefix)
-    bad, hit = logs.clean_columns(*[F.col(c) for c in ("time", "url", "traffic", "ip")], prefix, F.col("_segs"))
-    return fields.where(~bad & (hit["cmsType"] != "") & (hit["day"] != UNREADABLE_DAY)).select(
+    hits = known_visitors(lines.select("value").distinct(), zone, prefix).where("cmsType != ''")
+    return hits.select(
         "visitor", F.to_timestamp(F.concat("time", F.lit(" " + zone)), "yyyy-MM-dd HH:mm:ss XXX").alias("ts"),
-        hit["cmsType"].alias("type"), hit["cmsId"].alias("id"))
+        F.col("cmsType").alias("type"), F.col("cmsId").alias("id"))
+
+
+def visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the visitors who first came on a day, how many come back each number of days later.
+
+    A visitor's hits first become the set of days with any, so a busy one weighs no more."""
+    day = F.to_date("day", "yyyyMMdd")
+    visitors = known_visitors(access.raw_lines(spark, folder)).groupBy("visitor").agg(F.collect_set(day).alias("days"))
+    first = F.array_min("days")
+    visits = visitors.select(first.alias("first"), F.explode("days").alias("day"))
+    counts = visits.groupBy("first", F.date_diff("day", "first").alias("days_later")).agg(F.count("*").alias("visitors"))
+    cohort = F.max(F.when(F.col("days_later") == 0, F.col("visitors"))).over(Window.partitionBy("first"))
+    return counts.withColumn("cohort", cohort).select(
+        F.date_format("first", "yyyyMMdd").alias("first_day"), "days_later", "visitors", "cohort",
+        (F.col("visitors") / F.col("cohort")).alias("share"))
+
+
+def video_views_forecast(spark: SparkSession, folder: str, day: str = "20240314", history: int = 7) -> DataFrame:
+    """How often each video seen before ``day`` should be viewed on it, beside the views it got.
+
+    A linear model of a video's views on the day before and its means over the last three
+    and ``history`` days, fitted to every earlier day that has one before it.  Days before
+    the log begins don't count in a mean.  Without such a day to learn from, the forecast is
+    the views of the day before.
+    """
+    views = access.clean_hits(spark, folder).where(
+        (F.col("cmsType") == "video") & (F.col("day") != UNREADABLE_DAY) & (F.col("day") <= day)).groupBy("cmsId", "day").count()
+    at = F.date_diff(F.lit(datetime.strptime(day, "%Y%m%d").date()), F.to_date("day", "yyyyMMdd"))
+    path = new_run_dir(spark, "video_days")
+    views.select("cmsId", at.alias("ago"), "count").write.parquet(path)
+    stored = spark.read.schema("cmsId BIGINT, ago INT, `count` BIGINT").parquet(path)
+    longest = stored.agg(F.max("ago")).first()[0] or 0
+    by_day = stored.groupBy("cmsId").agg(
+        F.map_from_entries(F.collect_list(F.struct("ago", "count"))).alias("views"), F.max("ago").alias("since")).where("since > 0")
+    on = lambda d: F.coalesce(F.try_element_at("views", d), F.lit(0)).cast("double")
+
+    def mean(days: int) -> Column:
+        last = F.least(F.col("ago") + days, F.lit(longest))
+        return F.aggregate(F.sequence(F.col("ago") + 1, last), F.lit(0.0), lambda x, d: x + on(d)) / (last - F.col("ago"))
+
+    # A video's row for each day that has one before it in the log; day 0 is the one to forecast.
+    days = by_day.select("cmsId", "views", "since", F.explode(F.sequence(F.lit(0), F.greatest(F.col("since") - 1, F.lit(0)))).alias("ago"))
+    rows = days.select("cmsId", "ago", on(F.col("ago")).alias("label"), on(F.col("ago") + 1).alias("before"),
+                       mean(3).alias("recent"), mean(history).alias("usual"))
+    rows = VectorAssembler(inputCols=["before", "recent", "usual"], outputCol="features").transform(rows)
+    known, asked = rows.where("ago > 0"), rows.where("ago = 0")
+    if known.isEmpty():
+        found = asked.withColumn("prediction", F.col("before"))
+    else:
+        found = LinearRegression(regParam=1e-6, elasticNetParam=0.0, solver="normal").fit(known).transform(asked)
+    return found.select("cmsId", F.greatest("prediction", F.lit(0.0)).alias("forecast"), F.col("label").cast("bigint").alias("views"))
 
 
 def page_moves(spark: SparkSession, folder: str, gap: str = "30 minutes") -> DataFrame:

@@ -57,3 +57,19 @@ counted AS (
 SELECT *, CASE WHEN published = 0 THEN 'missing' WHEN computed IS NULL THEN 'unfounded'
                WHEN published > 1 THEN 'repeated' WHEN matching = 0 THEN 'wrong' ELSE 'ok' END AS status
 FROM counted"""
+
+
+VISITOR_RETENTION_SQL = (
+    "WITH " + _VISITOR_LINES.replace("(SELECT DISTINCT value FROM access_lines)", "access_lines")
+    + ",\nkept AS (SELECT * FROM formatted WHERE ip <> '' AND length(url) > 10),"
+    + _CLEAN.replace("hits AS (\n  SELECT\n", "hits AS (\n  SELECT visitor,\n") + """,
+visits AS (
+  SELECT DISTINCT visitor, strptime(day, '%Y%m%d') AS day FROM hits WHERE day NOT IN ('', '19700101') AND visitor <> ''
+), since AS (
+  SELECT *, min(day) OVER (PARTITION BY visitor) AS first FROM visits
+), cohorts AS (
+  SELECT first, count(DISTINCT visitor) AS cohort FROM since GROUP BY first
+)
+SELECT strftime(first, '%Y%m%d') AS first_day, date_diff('day', first, day)::INTEGER AS days_later, count(*) AS visitors,
+       any_value(cohort) AS cohort, count(*) / any_value(cohort) AS share
+FROM since JOIN cohorts USING (first) GROUP BY first, day""")

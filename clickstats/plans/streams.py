@@ -19,7 +19,7 @@ from clickstats.operators import logs
 from clickstats.plans import access
 from clickstats.session import new_run_dir, path_exists, read_table, table_path, unique_name
 from clickstats.sources import intake, topics
-from clickstats.sources.access import CLEAN_SCHEMA, read_clean
+from clickstats.sources.access import CLEAN_SCHEMA
 from clickstats.streaming import jobs
 from clickstats.streaming.sinks import BatchStore, VersionedSink, run_available, run_to_parquet, run_update
 
@@ -158,7 +158,7 @@ def stream_ip_sessions(spark: SparkSession, folder: str, gap: str = "30 minutes"
     """
     from clickstats.operators.sessions import ip_sessions
 
-    hits = read_clean(spark, access.clean_table(spark, folder)).where(F.col("ip") != "")
+    hits = access.clean_hits(spark, folder).where(F.col("ip") != "")
     return ip_sessions(hits, gap, chunk=chunk)
 
 

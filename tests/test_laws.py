@@ -166,3 +166,18 @@ def test_chart_series_shares_sum_to_one(spark, folder):
     series = {r["series"] for r in rows}
     assert len(series) == 1
     assert [p["name"] for p in json.loads(series.pop())] == [r["name"] for r in sorted(rows, key=lambda r: r["rank"])]
+
+
+def test_forecast_beats_the_day_before(spark, medium):
+    from clickstats.plans import access, insights
+
+    found = {x["cmsId"]: x for x in insights.video_views_forecast(spark, medium, "20240314").collect()}
+    views = {(x["day"], x["cmsId"]): x["count"] for x in access.clean_hits(spark, medium).where(
+        "cmsType = 'video' AND day != '19700101'").groupBy("day", "cmsId").count().collect()}
+    assert found.keys() == {video for day, video in views if day < "20240314"}
+    assert all(x["views"] == views.get(("20240314", v), 0) and 0 <= x["forecast"] < float("inf") for v, x in found.items())
+    error = lambda forecast: sum((forecast(v) - x["views"]) ** 2 for v, x in found.items())
+    assert error(lambda v: found[v]["forecast"]) < error(lambda v: views.get(("20240313", v), 0))
+    assert insights.video_views_forecast(spark, medium, "20240229").isEmpty()
+    second = insights.video_views_forecast(spark, medium, "20240302")  # nothing to learn from yet
+    assert all(x["forecast"] == views["20240301", x["cmsId"]] for x in second.collect())
