@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DOTTED = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
+#: Up to three digits that make 0 to 255.
+_PART = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
+_DOTTED = rf"^{_PART}\.{_PART}\.{_PART}\.{_PART}\z"
 
 
 def ipv4_number(col: Column) -> Column:
@@ -14,9 +16,5 @@ def ipv4_number(col: Column) -> Column:
     Null unless the text is exactly four dot-separated decimal parts, each 0 to
     255 (IPv6, three parts, ``300.x`` and empty text give null).
     """
-    parts = [F.regexp_extract(col, _DOTTED, i).try_cast("bigint") for i in range(1, 5)]
-    valid = F.coalesce(col.rlike(_DOTTED), F.lit(False))
-    for p in parts:
-        valid = valid & (p <= 255)
-    number = parts[0] * 16777216 + parts[1] * 65536 + parts[2] * 256 + parts[3]
-    return F.when(valid, number)
+    number = F.aggregate(F.split(col, r"\."), F.lit(0).cast("bigint"), lambda n, part: n * 256 + part.try_cast("bigint"))
+    return F.when(col.rlike(_DOTTED), number)

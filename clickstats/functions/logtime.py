@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 # Brackets are literal, months are English abbreviations, Z reads +0800.
 LOG_TIME_PATTERN = "'['dd/MMM/yyyy:HH:mm:ss Z']'"
+MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 DEFAULT_ZONE = "+08:00"
 
 
 def parse_log_time(raw: Column) -> Column:
-    """Bracketed, zoned log time to TIMESTAMP; null when unreadable."""
-    return F.try_to_timestamp(raw, F.lit(LOG_TIME_PATTERN))
+    """Bracketed, zoned log time to TIMESTAMP; null when unreadable.
+
+    Months count in the case that logs write them in, which the pattern alone ignores."""
+    return F.when(F.substring(raw, 5, 3).isin(*MONTHS), F.try_to_timestamp(raw, F.lit(LOG_TIME_PATTERN)))
 
 
 def epoch_ms(ts: Column) -> Column:
@@ -34,22 +37,8 @@ def wall_clock_text(ts: Column, zone: str = DEFAULT_ZONE) -> Column:
     instant, so its epoch seconds count local wall-clock seconds.
     """
     base = F.coalesce(ts, F.timestamp_seconds(F.lit(0)))
-    local = F.floor(F.unix_micros(F.from_utc_timestamp(base, zone)) / F.lit(1_000_000))
-    day = F.floor(local / 86400)
-    sod = local - day * 86400
-
-    def two(x: Column) -> Column:
-        return F.lpad(x.cast("string"), 2, "0")
-
-    return F.concat(
-        F.date_from_unix_date(day.cast("int")).cast("string"),
-        F.lit(" "),
-        two(F.floor(sod / 3600)),
-        F.lit(":"),
-        two(F.floor((sod % 3600) / 60)),
-        F.lit(":"),
-        two(sod % 60),
-    )
+    local = F.unix_seconds(F.from_utc_timestamp(base, zone))
+    return F.timestamp_add("SECOND", local, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).cast("string")
 
 
 def day_key(time_text: Column) -> Column:

@@ -19,10 +19,11 @@ def split_keep_inner(col: Column | str, sep: str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     pat = re.escape(sep)
+    # Few texts end in a separator; only those are stripped.
     stripped = F.regexp_replace(c, f"(?:{pat})+\\z", "")
     return (
-        F.when(c.isNull(), F.lit(None))
-        .when((stripped == "") & (c != ""), F.array().cast("array<string>"))
+        F.when(~c.endswith(sep), F.split(c, pat, -1))
+        .when(stripped == "", F.array().cast("array<string>"))
         .otherwise(F.split(stripped, pat, -1))
     )
 

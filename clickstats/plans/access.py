@@ -18,7 +18,7 @@ import logging
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickstats.functions.ip import ipv4_number
@@ -61,6 +61,15 @@ def formatted_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ format step
 
+def counted_format(lines: DataFrame, zone: str) -> tuple[DataFrame, Observation]:
+    """``logs.format_fields`` with the numbers of accepted and rejected lines, counted when it is written."""
+    return observed(
+        logs.format_fields(lines, zone), "format_counts",
+        accepted=F.count(F.when(F.col("accepted"), 1)),
+        rejected=F.count(F.when(~F.col("accepted"), 1)),
+    )
+
+
 @dataclass
 class FormatRun:
     text_path: str
@@ -73,12 +82,7 @@ def run_format(lines: DataFrame, out_path: str, zone: str = DEFAULT_ZONE) -> For
 
     Accepted and rejected line counts are gathered during the write itself.
     """
-    f = logs.format_fields(lines, zone)
-    f, obs = observed(
-        f, "format_counts",
-        accepted=F.count(F.when(F.col("accepted"), 1)),
-        rejected=F.count(F.when(~F.col("accepted"), 1)),
-    )
+    f, obs = counted_format(lines, zone)
     (f.where("accepted").select(logs.formatted_text().alias("value"))
      .write.mode("overwrite").text(out_path))
     m = obs.get
@@ -89,12 +93,14 @@ def run_format(lines: DataFrame, out_path: str, zone: str = DEFAULT_ZONE) -> For
 def access_log_format(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Raw lines to formatted ``time, url, traffic, ip`` records, written as text.
 
-    Returns the formatted records; short lines are rejected, not fatal.  Each line
-    is parsed once: the text is written from the stored records.
+    Returns the formatted records; short lines are rejected, not fatal, and their number
+    is logged.  Each line is parsed once: the text is written from the stored records.
     """
     run_dir = new_run_dir(spark, "formatted")
-    parsed = logs.format_access(raw_lines(spark, folder), zone)
+    fields, counts = counted_format(raw_lines(spark, folder), zone)
+    parsed = fields.where("accepted").select("time", "url", "traffic", "ip")
     parsed.write.parquet(run_dir + "/records")
+    log.info("formatted %s: %d lines accepted, %d rejected", run_dir, counts.get["accepted"], counts.get["rejected"])
     records = spark.read.schema(parsed.schema).parquet(run_dir + "/records")
     records.select(logs.formatted_text().alias("value")).write.text(run_dir + "/text")
     return records

@@ -186,3 +186,22 @@ def test_ingest_counts_add_up(spark, tmp_path):
     c = run.counts
     assert (c["lines_read"], c["rejected"], c["accepted"]) == (4, 1, 3)
     assert c["rows_written"] == 2 and c["sentinel_rows"] == 1 and c["unknown_city"] == 1
+
+
+def test_rejected_lines_are_counted(spark, small, caplog):
+    import logging
+
+    from clickstats.plans import access
+
+    with caplog.at_level(logging.INFO, "clickstats"):
+        accepted = access.access_log_format(spark, small).count()
+    rejected = access.raw_lines(spark, small).count() - accepted
+    assert rejected > 0 and f"{accepted} lines accepted, {rejected} rejected" in caplog.text
+
+
+def test_months_in_another_case_are_unreadable(spark):
+    from clickstats.functions.logtime import parse_log_time
+
+    times = [(f"[10/{month}/2016:00:01:02 +0800]",) for month in ("Nov", "NOV", "nov", "Dez")]
+    found = spark.createDataFrame(times, "raw string").select(parse_log_time(F.col("raw")).isNotNull())
+    assert [x[0] for x in found.collect()] == [True, False, False, False]
