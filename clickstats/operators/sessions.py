@@ -15,30 +15,26 @@ def ip_sessions(hits: DataFrame, gap: str = "30 minutes", zone: str = "+08:00",
     ``time`` is wall-clock text in ``zone``; it is read as the instant it names
     there, whatever the session time zone.
 
-    Sessions are built in two phases so that one very busy client does not
-    land in a single task: first within each (ip, ``chunk`` of time) with
-    Spark's session windows, which spreads a busy client over its hours; then
-    the partial sessions of each ip, far fewer than its hits, are merged where
-    one ends no more than ``gap`` before the next begins.
+    Hits first meet within each (ip, ``chunk`` of time, video), which spreads a very busy
+    client over many tasks.  What they leave, few rows for each client, says where one
+    session ends and the next begins, and goes back to the videos to count them.
     """
     ts = F.to_timestamp(F.concat(F.col("time"), F.lit(" " + zone)), "yyyy-MM-dd HH:mm:ss XXX")
     video = F.when(F.col("cmsType") == "video", F.col("cmsId"))
-    base = hits.select("ip", ts.alias("ts"), video.alias("video"))
-    partial = base.groupBy("ip", F.date_trunc(chunk, "ts").alias("_chunk"),
-                           F.session_window("ts", gap).alias("_s")).agg(
-        F.min("ts").alias("first"),
-        F.max("ts").alias("last"),
-        F.count(F.lit(1)).alias("hits"),
-        F.collect_set("video").alias("vids"),
-    )
-    order = Window.partitionBy("ip").orderBy("first", "last")
     gap_seconds = F.expr(f"INTERVAL {gap}")
-    starts = F.coalesce(F.col("first") > F.lag("last").over(order) + gap_seconds, F.lit(True))
-    numbered = partial.withColumn("_new", starts.cast("int")).withColumn(
-        "_sid", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("ip", "_sid").agg(
+    # All hits in one window as long as the gap are in the same session.
+    cell = ["ip", "_chunk", "_cell"]
+    per_video = hits.select("ip", ts.alias("ts"), video.alias("video")).groupBy(
+        "ip", F.date_trunc(chunk, "ts").alias("_chunk"), F.window("ts", gap).alias("_cell"), "video").agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("hits"))
+    cells = per_video.groupBy(*cell).agg(F.min("first").alias("from"), F.max("last").alias("to"))
+    before = Window.partitionBy("ip").orderBy("from", "to")
+    starts = F.coalesce(F.col("from") > F.lag("to").over(before) + gap_seconds, F.lit(True))
+    numbered = cells.withColumn("_new", starts.cast("int")).select(
+        *cell, F.sum("_new").over(before.rowsBetween(Window.unboundedPreceding, 0)).alias("_sid"))
+    return per_video.join(numbered, cell).groupBy("ip", "_sid").agg(
         F.min("first").alias("session_start"),
         (F.max("last") + gap_seconds).alias("session_end"),
         F.sum("hits").cast("bigint").alias("hits"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("vids")))).cast("bigint").alias("videos"),
+        F.count_distinct("video").alias("videos"),
     ).select("ip", "session_start", "session_end", "hits", "videos")

@@ -221,7 +221,8 @@ def sample_exact_size(spark: SparkSession, folder: str, n: int = 1000, seed: int
     """A seeded random sample of exactly ``n`` log lines; all of them if there are fewer.
 
     With ``replacement`` the ``n`` draws are independent of each other."""
-    return relational.exact_sample(read_table(spark, folder, "access_lines"), n, seed, replacement)
+    return relational.exact_sample(read_table(spark, folder, "access_lines"), n, seed, replacement,
+                                   table_path(folder, "access_lines"))
 
 
 def repartition_rows(spark: SparkSession, folder: str, n: int = 8) -> DataFrame:

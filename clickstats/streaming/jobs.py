@@ -94,54 +94,57 @@ def first_arrivals(events: DataFrame, keys: list[str], watermark: str | None = N
     return events.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others])
 
 
+#: What is kept of a device's readings: how many, and the latest with what orders it.
+DEVICE_STATE = ("readings LONG, event_time TIMESTAMP, arrival_time TIMESTAMP, guid STRING, rank DOUBLE, "
+                "signal DOUBLE, missing BOOLEAN")
+_LATEST = ["event_time", "arrival_time", "guid", "rank"]
+
+
+def _folded(rows: pd.DataFrame) -> pd.DataFrame:
+    """Readings, or what is left of some, as one row for each device."""
+    latest = rows.sort_values(_LATEST).drop_duplicates("device", keep="last")
+    return latest.drop(columns="readings").merge(rows.groupby("device", as_index=False)["readings"].sum(), on="device")
+
+
 def device_state_updates(events: DataFrame) -> DataFrame:
     """Per device, user-defined state updated by each batch: reading count and
     the latest reading (greatest event time, then arrival time, then guid; among
     readings equal in all three, a present signal before a missing one, then
     the larger signal, NaN largest).
 
-    The group's rows arrive as a stream of Arrow-sized chunks and are folded
-    chunk by chunk, so a very busy device is never held in memory at once.
+    Each task first folds its own readings to one row for each device, so the task
+    that holds a very busy device's state gets a row from each of the others.
     """
-    state_schema = ("readings LONG, last_event_time TIMESTAMP, last_arrival TIMESTAMP, "
-                    "last_guid STRING, last_signal DOUBLE, last_signal_null BOOLEAN, last_key DOUBLE")
+    columns = ["device", *(x.split()[0] for x in DEVICE_STATE.split(", "))]
     out_schema = "device STRING, readings LONG, last_event_time TIMESTAMP, last_signal DOUBLE, not_a_number BOOLEAN"
 
+    def fold(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for rows in chunks:
+            held = _folded(rows if held is None else pd.concat([held, rows]))
+        if held is not None:
+            yield held[columns]
+
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            n, best = _state_best(state.get)
-        else:
-            n, best = 0, None
-        for pdf in chunks:
-            n += len(pdf)
-            top = pdf.sort_values(["event_time", "arrival_time", "guid", "_sig_key"],
-                                  ascending=False).iloc[0]
-            cand = (top["event_time"], top["arrival_time"], top["guid"], float(top["_sig_key"]),
-                    None if bool(top["_signal_null"]) else float(top["signal"]))
-            if best is None or cand[:4] > best[:4]:
-                best = cand
-        state.update((n, best[0], best[1], best[2], best[4], best[4] is None, best[3]))
-        yield pd.DataFrame({"device": [key[0]], "readings": [n], "last_event_time": [best[0]],
-                            "last_signal": [best[4]],
-                            "not_a_number": [best[3] == math.inf and (best[4] is None or math.isnan(best[4]))]})
-
-    # Ordering key for the signal: missing lowest, NaN highest.
-    sig_key = F.coalesce(F.when(F.isnan("signal"), F.lit(float("inf"))).otherwise(F.col("signal")),
-                         F.lit(float("-inf")))
-    flagged = events.select("device", "guid", "signal", "event_time", "arrival_time",
-                            F.col("signal").isNull().alias("_signal_null"), sig_key.alias("_sig_key"))
-    states = flagged.groupBy("device").applyInPandasWithState(
-        update, out_schema, state_schema, "update", GroupStateTimeout.NoTimeout)
+        known = [pd.DataFrame([(key[0], *state.get)], columns=columns)] if state.exists else []
+        held = next(fold(iter([pd.concat([*known, *chunks])]))).iloc[0]
+        plain = lambda x: x.to_pydatetime() if isinstance(x, pd.Timestamp) else x.item() if hasattr(x, "item") else x
+        state.update(tuple(plain(held[c]) for c in columns[1:]))
+        nan = not held["missing"] and math.isnan(held["signal"])
+        yield pd.DataFrame({"device": [key[0]], "readings": [held["readings"]], "last_event_time": [held["event_time"]],
+                            "last_signal": [None if held["missing"] or nan else held["signal"]], "not_a_number": [nan]})
+
+    # Orders signals: missing lowest, NaN highest.
+    rank = F.coalesce(F.when(F.isnan("signal"), F.lit(math.inf)).otherwise(F.col("signal")), F.lit(-math.inf))
+    rows = events.select("device", F.lit(1).cast("long").alias("readings"), "event_time", "arrival_time", "guid",
+                         rank.alias("rank"), "signal", F.col("signal").isNull().alias("missing"))
+    states = rows.mapInPandas(fold, "device STRING, " + DEVICE_STATE).groupBy("device").applyInPandasWithState(
+        update, out_schema, DEVICE_STATE, "update", GroupStateTimeout.NoTimeout)
     # pandas has one value for missing and NaN, so NaN comes back as a flag.
     return states.withColumn("last_signal", F.when(F.col("not_a_number"), F.lit(math.nan)).otherwise(
         F.col("last_signal"))).drop("not_a_number")
 
 
-def _state_best(row: tuple) -> tuple:
-    readings, ev, arr, guid, signal, signal_null, key = row
-    return int(readings), (pd.Timestamp(ev), pd.Timestamp(arr), guid, key, None if signal_null else signal)
-
-
 def device_totals(events: DataFrame) -> DataFrame:
     """Per device: readings, latest event time and sum of numeric signals."""
     good = F.when(~F.isnan("signal"), F.col("signal"))
