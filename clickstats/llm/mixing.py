@@ -58,8 +58,8 @@ def _share_out(nodes: DataFrame, family: list[str], level: str, weights: Mapping
         F.col("room").cast("double"), F.max("rate").over(siblings) * F.col("weight")).alias("budget"))
 
 
-def _epoch_place(epoch: Column, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), epoch, "doc_id", "text_key")
+def _epoch_place(epoch: Column, seed: Column) -> Column:
+    return F.xxhash64(seed, epoch, "doc_id", "text_key")
 
 
 def plan_mix(counted: DataFrame, share: float, max_epochs: int, seed: int,
@@ -82,7 +82,7 @@ def plan_mix(counted: DataFrame, share: float, max_epochs: int, seed: int,
         F.col("budget"), "supply")
     plan = saved(plan.withColumn("rest", F.greatest(F.lit(0.0), F.col("budget") - F.col("epochs") * F.col("supply"))), "mixing")
 
-    placed = counted.join(plan, TREE).withColumn("place", _epoch_place(F.col("epochs"), seed)).select(
+    placed = counted.join(plan, TREE).withColumn("place", _epoch_place(F.col("epochs"), F.lit(seed))).select(
         *TREE, "rest", "n_tokens", "place", F.shiftright("place", 64 - STRETCH_BITS).alias("stretch"))
     sizes = placed.groupBy(*TREE, "stretch").agg(F.sum("n_tokens").alias("size"), F.max("place").alias("end"), F.first("rest").alias("rest"))
     sizes = saved(sizes.withColumn("total", F.sum("size").over(Window.partitionBy(*TREE).orderBy("stretch"))), "mixing")
@@ -96,13 +96,13 @@ def plan_mix(counted: DataFrame, share: float, max_epochs: int, seed: int,
     return plan.join(upto, TREE, "left").select(*TREE, "epochs", "upto")
 
 
-def take(placed: DataFrame, plan: DataFrame, seed: int = SEED) -> DataFrame:
+def take(placed: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents that the plan takes, once for each ``epoch`` they are taken in."""
-    last = F.when(_epoch_place(F.col("epochs"), seed) <= F.col("upto"), F.array("epochs")).otherwise(
+    last = F.when(_epoch_place(F.col("epochs"), F.col("seed")) <= F.col("upto"), F.array("epochs")).otherwise(
         F.array().cast("array<int>"))
     every = F.when(F.col("epochs") > 0, F.sequence(F.lit(0), F.col("epochs") - 1)).otherwise(
         F.array().cast("array<int>"))
-    return placed.join(plan, TREE).withColumn("epoch", F.explode(F.concat(every, last))).drop("epochs", "upto")
+    return placed.join(plan, TREE).withColumn("epoch", F.explode(F.concat(every, last))).drop("epochs", "upto", "seed")
 
 
 def mix(docs: DataFrame, domains: Mapping[str, str], weights: Mapping[str, Mapping[str, float]],
@@ -115,7 +115,8 @@ def mix(docs: DataFrame, domains: Mapping[str, str], weights: Mapping[str, Mappi
     """
     n_tokens = F.size(words(F.col("text"))).cast("long").alias("n_tokens")
     counted = saved(place_in_tree(docs, domains, n_tokens), "mixing")
-    return counted, saved(plan_mix(counted, share, max_epochs, seed, weights), "mixing")
+    plan = plan_mix(counted, share, max_epochs, seed, weights).withColumn("seed", F.lit(seed))
+    return counted, saved(plan, "mixing")
 
 
 def mixed_documents(docs: DataFrame, domains: Mapping[str, str], weights: Mapping[str, Mapping[str, float]],

@@ -43,8 +43,9 @@ def shuffle_into_shards(docs: DataFrame, record: list[Column], shards: int = 16,
     starts = starts.select(
         F.col("bucket"), F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"),
         F.sum("count").over(Window.partitionBy(F.lit(0))).alias("rows"))
-    # The rows are sorted before they are shuffled, as they arrive in any order.
-    gathered = named.repartition("bucket").groupBy("bucket").agg(
+    # The rows are sorted before they are shuffled, as they arrive in any order.  A bucket's
+    # random numbers come from its partition, so each bucket has the partition of its number.
+    gathered = named.repartitionById(buckets, F.col("bucket").cast("int")).groupBy("bucket").agg(
         F.shuffle(F.array_sort(F.collect_list(F.struct("record", "doc"))), F.lit(seed)).alias("order"))
     dealt = gathered.join(starts, "bucket").select(
         "start", "rows", F.posexplode("order").alias("place", "row")).select(
