@@ -28,9 +28,11 @@ def shuffle_into_shards(docs: DataFrame, record: list[Column], shards: int = 16,
 
     ``record`` tells the rows apart, such as the file and the row in it; rows that
     agree on it land in one bucket.  Adds ``shard`` and ``slot``, the row's place in
-    its shard from 0, in place of columns that have these names.  Shard lengths differ by one row at most.  The same rows,
-    record columns and seed give the same order.  The files are in a folder for
-    each shard, with one file for each bucket, whose rows are in slot order.
+    its shard from 0, in place of columns that have these names.  Shard lengths differ
+    by one row at most.  The same rows, record columns and seed give the same order as
+    long as Spark deals the buckets to the same partitions: another number of shuffle
+    partitions gives another random order.  An empty table gives no rows.  The files are in
+    a folder for each shard, with one file for each bucket, whose rows are in slot order.
     """
     docs = docs.drop("shard", "slot")
     size = text_size(F.col("text"))
@@ -43,9 +45,8 @@ def shuffle_into_shards(docs: DataFrame, record: list[Column], shards: int = 16,
     starts = starts.select(
         F.col("bucket"), F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"),
         F.sum("count").over(Window.partitionBy(F.lit(0))).alias("rows"))
-    # The rows are sorted before they are shuffled, as they arrive in any order.  A bucket's
-    # random numbers come from its partition, so each bucket has the partition of its number.
-    gathered = named.repartitionById(buckets, F.col("bucket").cast("int")).groupBy("bucket").agg(
+    # The rows are sorted before they are shuffled, as they arrive in any order.
+    gathered = named.repartition("bucket").groupBy("bucket").agg(
         F.shuffle(F.array_sort(F.collect_list(F.struct("record", "doc"))), F.lit(seed)).alias("order"))
     dealt = gathered.join(starts, "bucket").select(
         "start", "rows", F.posexplode("order").alias("place", "row")).select(
