@@ -52,13 +52,20 @@ def further_fields(lines: DataFrame, col: str = "value") -> StructType:
 def parse_members(lines: DataFrame, col: str = "value", further: StructType | None = None) -> DataFrame:
     """Every JSON line as a member row (malformed lines: fields null, text kept).
 
-    ``further`` fields become columns too; all columns are in name order."""
+    ``further`` fields become columns too; all columns are in name order.  A key that
+    differs from another only in case gets a number behind its name, as ``Name_2``."""
     text = F.when(F.col(col).isNull() | _one_object(F.col(col)), F.col(col)).otherwise(F.lit("{"))
     schema = StructType([*DataType.fromDDL(f"STRUCT<{MEMBER_SCHEMA}>"), *(further or [])])
-    parsed = lines.select(F.col(col).alias("_line"), F.from_json(text, schema, _JSON_OPTIONS).alias("_m"))
-    kept = F.when(F.col("_m._corrupt_record").isNotNull(), F.col("_line")).alias("_corrupt_record")
-    names = sorted(f.name for f in schema if f.name != "_corrupt_record")
-    return parsed.select(kept, *[F.col("_m").getField(name).alias(name) for name in names])
+    names: list[str] = []
+    for field in schema:
+        taken, name, number = {x.lower() for x in names}, field.name, 2
+        while name.lower() in taken:
+            name, number = f"{field.name}_{number}", number + 1
+        names.append(name)
+    # By position, as Spark looks names up without regard to case.
+    parsed = lines.select(F.col(col), F.inline(F.array(F.from_json(text, schema, _JSON_OPTIONS)))).toDF("_line", *names)
+    kept = F.when(F.col("_corrupt_record").isNotNull(), F.col("_line")).alias("_corrupt_record")
+    return parsed.select(kept, *[F.col(f"`{x.replace('`', '``')}`") for x in sorted(names) if x != "_corrupt_record"])
 
 
 def well_formed(members: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import pytest
@@ -74,3 +75,26 @@ def test_members_with_further_keys_and_two_objects(spark):
     assert [r["id"] for r in rows] == [2, 4, None, None, 10, None, None]
     assert [r["_corrupt_record"] for r in rows] == [None, None, lines[2], lines[3], None, "", None]
     assert (rows[0]["nick"], rows[1]["score"], rows[4]["address"]["city"]) == ("a", 1.5, "} x")
+
+
+def test_keys_that_differ_in_case_are_columns_of_their_own(spark):
+    from clickstats.sources.records import further_fields, parse_members
+
+    made_up = [('{"id": 1, "name": "a", "Name": "b", "NAME": 3}',), ('{"id": 2, "Name": "c"}',), (None,), ("{",)]
+    lines = spark.createDataFrame(made_up, "value string")
+    found = parse_members(lines, further=further_fields(lines))
+    assert {"name", "Name_2", "NAME_3"} <= set(found.columns) or {"name", "NAME_2", "Name_3"} <= set(found.columns)
+    upper = next(c for c in found.columns if c.startswith("Name_"))
+    assert found.select("id", "name", upper).collect()[:2] == [(1, "a", "b"), (2, None, "c")]
+    assert found.where("_corrupt_record = '{'").count() == 1
+
+
+def test_a_copied_table_gives_the_same_sample(spark, tmp_path):
+    drawn = []
+    for place in ("here", "there"):
+        path = f"{tmp_path}/{place}/letters.parquet"
+        spark.range(0, 1000, 1, 1).write.parquet(path)
+        part = next(x for x in os.listdir(path) if x.startswith("part-"))
+        os.rename(f"{path}/{part}", f"{path}/part-0.parquet")
+        drawn.append(sorted(x[0] for x in exact_sample(spark.read.parquet(path), 20, 1, root=path).collect()))
+    assert drawn[0] == drawn[1] and len(drawn[0]) == 20
