@@ -167,3 +167,13 @@ def test_conversations(spark):
     assert said(None) == [("user", "x" * 1_000_000), ("assistant", "<|end|>\n" * 100_000)] and learnt(None) == "<|end|>\n" * 100_000
     empty = messages.where("conv_id < 0").withColumn("parts", chat_format.text_part(F.col("text")))
     assert chat_format.format_conversations(empty).isEmpty()
+
+
+def test_items_of_a_folder(spark, small):
+    from clickstats.llm import queries
+
+    docs = [tuple(x) for x in spark.read.parquet(small + "/documents.parquet").select("doc_id", "text").collect()]
+    items = {x["item_id"]: x["text"] for x in spark.read.parquet(small + "/benchmark.parquet").collect()}
+    found = [tuple(x) for x in queries.documents_for_items(spark, small).collect()]
+    expected = best_by_hand(docs, items, 50)
+    assert len(found) == len(expected) and set(found) == expected
