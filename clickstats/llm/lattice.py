@@ -16,6 +16,7 @@ import base64
 import math
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 from .common import SPACES, in_slices, let, lower_ascii, saved, words
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-#: Longest piece in bytes; eight fit in one number.
-LONGEST = 8
+#: Pieces of up to eight bytes are looked up as one number, longer ones from there on byte by byte.
+SHORT = 8
 #: At most this many words can each make up one part in as many of all words.
 FREQUENT = 500_000
 #: Languages with scores of their own.
@@ -35,22 +36,40 @@ LANGUAGES = 4
 LN10 = math.log(10)
 
 
+class Longer(NamedTuple):
+    """Where pieces over eight bytes occur in a matrix of words: few places, so each is listed."""
+
+    row: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    piece: np.ndarray
+
+
 class Pieces:
     """A vocabulary's pieces by length, for looking up many substrings at once."""
 
     def __init__(self, pieces: list[bytes]):
         self.count = len(pieces)
         self.keys, self.ids = [], []
-        for size in range(1, LONGEST + 1):
+        for size in range(1, SHORT + 1):
             chosen = sorted((int.from_bytes(p, "big"), i) for i, p in enumerate(pieces) if len(p) == size)
             self.keys.append(np.array([k for k, _ in chosen], np.uint64))
             self.ids.append(np.array([i for _, i in chosen], np.int32))
-
-    def find(self, letters: np.ndarray) -> list[np.ndarray]:
-        """For each piece length, the piece at each place of each row, or -1."""
+        # A beginning of a longer piece is known by its place among those of its length.
+        number = {p: i for i, p in enumerate(pieces) if len(p) > SHORT}
+        begun = sorted({p[:SHORT] for p in number})
+        self.begun, self.steps = np.array([int.from_bytes(p, "big") for p in begun], np.uint64), []
+        for size in range(SHORT + 1, max(map(len, number), default=0) + 1):
+            place = {p: i for i, p in enumerate(begun)}
+            begun = sorted({p[:size] for p in number if len(p) >= size})
+            self.steps.append((np.array([place[p[:-1]] << 8 | p[-1] for p in begun], np.uint64),
+                               np.array([number.get(p, -1) for p in begun], np.int32)))
+
+    def find(self, letters: np.ndarray) -> tuple[list[np.ndarray], Longer]:
+        """For each length up to eight, the piece at each place of each row, or -1; and the longer pieces."""
         out, key = [], np.zeros(letters.shape, np.uint64)
         width = letters.shape[1]
-        for size in range(1, min(LONGEST, width) + 1):
+        for size in range(1, min(SHORT, width) + 1):
             key = (key[:, :width - size + 1] << np.uint64(8)) | letters[:, size - 1:]
             keys, ids = self.keys[size - 1], self.ids[size - 1]
             if not len(keys):
@@ -58,17 +77,38 @@ class Pieces:
                 continue
             at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
             out.append(np.where(keys[at] == key, ids[at], -1))
-        return out
+        return out, self._longer(letters, key)
+
+    def _longer(self, letters: np.ndarray, key: np.ndarray) -> Longer:
+        """The pieces over eight bytes, from the numbers of each place's first eight."""
+        width, found = letters.shape[1], [np.zeros((4, 0), np.int64)]
+        if width > SHORT and self.steps:
+            begun = np.minimum(np.searchsorted(self.begun, key), len(self.begun) - 1)
+            row, start = np.nonzero(self.begun[begun] == key)
+            begun = begun[row, start]
+            for size, (steps, ids) in enumerate(self.steps, SHORT + 1):
+                inside = start + size <= width
+                row, start, begun = row[inside], start[inside], begun[inside]
+                if not len(row):
+                    break
+                step = (begun.astype(np.uint64) << np.uint64(8)) | letters[row, start + size - 1]
+                begun = np.minimum(np.searchsorted(steps, step), len(steps) - 1)
+                same = steps[begun] == step
+                row, start, begun = row[same], start[same], begun[same]
+                whole = ids[begun] >= 0
+                found.append(np.stack([row[whole], start[whole], start[whole] + size, ids[begun[whole]]]))
+        return Longer(*np.concatenate(found, axis=1))
 
 
 def read_pieces(path: str) -> list[bytes]:
-    """The pieces of a rank file (base64 and rank on each line), best first, up to the longest length.
+    """The pieces of a rank file (base64 and rank on each line), best first.
 
     Bytes that the file lacks come last, so that every text can be spelled."""
     with open(path, "rb") as f:
         ranked = sorted((int(rank), base64.b64decode(piece)) for piece, rank in map(bytes.split, f))
-    pieces = [p for _, p in ranked if len(p) <= LONGEST]
-    return pieces + [bytes([b]) for b in range(256) if bytes([b]) not in set(pieces)]
+    pieces = [p for _, p in ranked]
+    known = set(pieces)
+    return pieces + [bytes([b]) for b in range(256) if bytes([b]) not in known]
 
 
 def _sum_logs(terms: list[np.ndarray]) -> np.ndarray:
@@ -77,12 +117,18 @@ def _sum_logs(terms: list[np.ndarray]) -> np.ndarray:
     return np.where(np.isneginf(top), -np.inf, top + np.log(np.exp(stacked - np.where(np.isneginf(top), 0, top)).sum(axis=0)))
 
 
-def _forward(scores: list[np.ndarray], rows: int, width: int) -> np.ndarray:
+def _forward(scores: list[np.ndarray], longer: Longer, logs: np.ndarray, rows: int, width: int) -> np.ndarray:
     """Log probability of each row's first j letters, over all ways to cut them."""
     total = np.full((width + 1, rows), -np.inf)
     total[0] = 0
+    order = np.argsort(longer.end, kind="stable")
+    row, start, end, piece = (x[order] for x in longer)
+    upto = np.searchsorted(end, np.arange(width + 2))
     for j in range(1, width + 1):
-        total[j] = _sum_logs([total[j - k] + scores[k - 1][:, j - k] for k in range(1, min(j, LONGEST) + 1)])
+        total[j] = _sum_logs([total[j - k] + scores[k - 1][:, j - k] for k in range(1, min(j, SHORT) + 1)])
+        if upto[j] < upto[j + 1]:
+            at = slice(upto[j], upto[j + 1])
+            np.logaddexp.at(total[j], row[at], total[start[at], row[at]] + logs[piece[at]])
     return total
 
 
@@ -103,8 +149,8 @@ def spelling(found: list[bytes], pieces: Pieces, logs: np.ndarray) -> np.ndarray
     """Natural log of the sum over all segmentations of each word."""
     out, padded = np.zeros(len(found)), np.append(logs, -np.inf)
     for chosen, letters in _by_length(found):
-        scores = [padded[ids] for ids in pieces.find(letters)]
-        out[chosen] = _forward(scores, *letters.shape)[-1]
+        ids, longer = pieces.find(letters)
+        out[chosen] = _forward([padded[i] for i in ids], longer, logs, *letters.shape)[-1]
     return out
 
 
@@ -112,15 +158,18 @@ def expected_pieces(found: list[bytes], pieces: Pieces, logs: np.ndarray) -> np.
     """How often each piece is expected in the words, over all segmentations."""
     out, padded = np.zeros(pieces.count + 1), np.append(logs, -np.inf)
     for _, letters in _by_length(found):
-        ids = pieces.find(letters)
+        ids, longer = pieces.find(letters)
         scores = [padded[i] for i in ids]
         rows, width = letters.shape
-        before = _forward(scores, rows, width)
+        before = _forward(scores, longer, logs, rows, width)
         # The same recursion from the end, on mirrored scores.
-        after = _forward([s[:, ::-1] for s in scores], rows, width)[::-1]
+        mirrored = longer._replace(start=width - longer.end, end=width - longer.start)
+        after = _forward([s[:, ::-1] for s in scores], mirrored, logs, rows, width)[::-1]
         for k, (i, s) in enumerate(zip(ids, scores, strict=True), 1):
             share = np.exp(before[:width - k + 1].T + s + after[k:].T - before[-1][:, None])
             out += np.bincount(i.ravel() % (pieces.count + 1), share.ravel(), pieces.count + 1)
+        row, start, end, piece = longer
+        out += np.bincount(piece, np.exp(before[start, row] + logs[piece] + after[end, row] - before[-1][row]), pieces.count + 1)
     return out[:-1]
 
 

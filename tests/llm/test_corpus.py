@@ -6,6 +6,7 @@ empty texts, repeated rows and columns whose names the operators use themselves.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import io
 import math
@@ -298,6 +299,29 @@ def test_lattice_sums_all_segmentations():
     assert np.allclose(counts[:3], [parts / (whole + parts)] * 2 + [whole / (whole + parts)])
 
 
+def test_long_pieces_take_part_in_spelling(tmp_path):
+    """Pieces over eight bytes, some of which begin alike or end within each other."""
+    long = [b"abababab", b"ababababa", b"babababab", b"abababababab", b"ababababc", b"a" * 40]
+    file = tmp_path / "ranks"
+    file.write_bytes(b"\n".join(base64.b64encode(p) + b" %d" % i for i, p in enumerate([b"a", b"b", b"ab", *long])))
+    pieces = lattice.read_pieces(str(file))
+    assert set(long) <= set(pieces)
+    logs = np.log(np.linspace(0.001, 0.0001, len(pieces)))
+
+    def total(word: bytes) -> float:
+        ways = [1.0]
+        for j in range(1, len(word) + 1):
+            ways.append(sum(ways[j - len(p)] * math.exp(s) for p, s in zip(pieces, logs, strict=True) if word[:j].endswith(p)))
+        return math.log(ways[-1])
+
+    words = [b"ab" * 8, b"ab" * 4 + b"c", b"ab" * 6, b"xabababababay", b"a" * 41, b"ab", b"ababababd"]
+    table = lattice.Pieces(pieces)
+    assert np.allclose(lattice.spelling(words, table, logs), [total(w) for w in words])
+    for word in words:
+        counts = lattice.expected_pieces([word], table, logs)
+        assert math.isclose(counts @ np.array([len(p) for p in pieces]), len(word))
+
+
 def test_text_scores(docs, rows, none):
     held = lambda x: (x[0] or 0) % 3 == 1
     training = [x for x in rows if not held(x)]
