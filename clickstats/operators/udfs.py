@@ -17,6 +17,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf, udtf
@@ -132,20 +134,21 @@ def partition_summary(df: DataFrame) -> DataFrame:
     The index comes from ``spark_partition_id``; the function sees each whole
     partition as a stream of Arrow batches.
     """
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chars = 0
         files: set[str] = set()
         pid = None
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            pid = int(pdf["_pid"].iloc[0])
-            rows += len(pdf)
-            chars += int(pdf["value"].fillna("").str.len().sum())
-            files.update(pdf["file_name"].dropna().unique().tolist())
+            pid = batch["_pid"][0].as_py()
+            rows += batch.num_rows
+            # Counted in Arrow's own memory, without a Python text for each line.
+            chars += pc.sum(pc.utf8_length(batch["value"])).as_py() or 0
+            files.update(pc.unique(batch["file_name"]).drop_null().to_pylist())
         if pid is not None:
-            yield pd.DataFrame({"partition": [pid], "lines": [rows], "chars": [chars],
-                                "files": [len(files)]})
+            yield pa.RecordBatch.from_pydict({
+                "partition": pa.array([pid], pa.int32()), "lines": [rows], "chars": [chars], "files": [len(files)]})
 
     with_pid = df.select("value", "file_name", F.spark_partition_id().alias("_pid"))
-    return with_pid.mapInPandas(summarize, "partition int, lines bigint, chars bigint, files bigint")
+    return with_pid.mapInArrow(summarize, "partition int, lines bigint, chars bigint, files bigint")

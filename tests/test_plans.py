@@ -38,3 +38,9 @@ def test_top_n_per_device_limits_before_the_shuffle(spark):
 
     plan = _plan(tables.device_top_signals(spark, os.path.join(data_root(), "sf0.01")))
     assert "WindowGroupLimit" in plan
+
+
+def test_partition_summary_makes_no_text_objects(spark, small):
+    """Lines stay in Arrow's memory, so a worker's memory doesn't grow with its partition."""
+    plan = tables.map_partitions(spark, small)._jdf.queryExecution().toString()
+    assert "MapInArrow" in plan and "MapInPandas" not in plan
