video_views_top: don't shuffle the log to build a new clean table

Symptom: The first report on a log moved every raw line between executors before parsing it.
Evidence: Lines were joined to the list of files already taken in. For a new table that list is empty, but Spark can't tell its size and planned a sort-merge join: 143 of 219 MB shuffled on 1.4 million lines, and the log was read three times.
Fix: A table without a list takes all lines as they are read; the join remains for tables that hold files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 540 -> 404 s, shuffle 2.17 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 2038 -> 1312 s, shuffle 13.03 -> 4.34 GB, spill 0.01 -> 0.01 GB, read 4.46 -> 4.46 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 544 -> 407 s, shuffle 2.18 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -43,7 +43,8 @@ class GrowingTable:
         """Adds the hits of those log files in ``lines`` (value, file_name) that the table doesn't have;
         says whether there were any.  ``note`` becomes part of the list's name."""
         known = self.files()
-        new = lines.join(known, "file_name", "left_anti")
+        # Without a list there is nothing to leave out, and a join would shuffle the whole log.
+        new = lines.join(known, "file_name", "left_anti") if self.list else lines
         part = uuid.uuid4().hex
         names = new.select("file_name").distinct().withColumn("part", F.lit(part))
         if names.isEmpty():

@@ -108,6 +108,19 @@ def test_failed_growth_can_be_repeated(spark, small, monkeypatch):
         ("20240301", "20240301", 1, 2, 2), ("20240302", "20240301", 1, 1, 3), ("20240302", "20240302", 1, 1, 1)]
 
 
+def test_lines_without_a_file_name_and_repeated_lines_are_taken_in(spark, small):
+    lookup, table = access.load_lookup(spark, small), GrowingTable(spark, new_run_dir(spark, "odd_files"))
+    frame = lambda rows: spark.createDataFrame(rows, "value string, file_name string")
+    rows = [(line(at(0), 1), None), (line(at(0), 1), "a"), (line(at(0), 1), "a"), (None, "a"), ("", "b")]
+    assert not table.take_in(frame([]), lookup) and table.files().isEmpty()
+    assert table.take_in(frame(rows), lookup)
+    held = lambda: (sorted(str(x["file_name"]) for x in table.files().collect()), sorted(str(x["file_name"]) for x in table.read().collect()))
+    assert held() == (["None", "a", "b"], ["None", "a", "a"])
+    # A line without a file name can't be told from those before, so it counts as new each time.
+    assert table.take_in(frame(rows), lookup)
+    assert held() == (["None", "None", "a", "b"], ["None", "None", "a", "a"])
+
+
 # ---------------------------------------------------------------- streams
 
 def test_late_reading_joins_two_periods(spark):

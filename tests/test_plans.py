@@ -7,6 +7,8 @@ import os
 
 from clickstats.operators import logs
 from clickstats.plans import access, tables
+from clickstats.session import new_run_dir
+from clickstats.sources.growing import GrowingTable
 
 
 def _plan(df) -> str:
@@ -44,3 +46,13 @@ def test_partition_summary_makes_no_text_objects(spark, small):
     """Lines stay in Arrow's memory, so a worker's memory doesn't grow with its partition."""
     plan = tables.map_partitions(spark, small)._jdf.queryExecution().toString()
     assert "MapInArrow" in plan and "MapInPandas" not in plan
+
+
+def test_new_clean_table_parses_lines_where_they_are_read(spark, small, monkeypatch):
+    """A table without files has none to leave out, so the log isn't shuffled before it is parsed."""
+    plans, write = [], GrowingTable.write_part
+    monkeypatch.setattr(GrowingTable, "write_part", lambda self, hits, part: plans.append(_plan(hits)) or write(self, hits, part))
+    lines, lookup = access.raw_lines(spark, small), access.load_lookup(spark, small)
+    table = GrowingTable(spark, new_run_dir(spark, "unshuffled"))
+    assert table.take_in(lines, lookup) and not table.take_in(lines, lookup)
+    assert len(plans) == 1 and "LeftAnti" not in plans[0] and "Exchange hashpartitioning" not in plans[0]
