stream_silence_alarms: size the state by the readings, not by the session

Symptom: The alarm stream took 863 CPU seconds per GB of readings, though each batch has few rows.
Evidence: Each of its 31 batches loaded and stored as many state partitions as the session has shuffle partitions (12 here), most of them nearly empty, and wrote as many small files. Tasks took 46 s, mostly waiting for state files.
Fix: The stream starts with two state partitions and one more for each 500,000 readings, as stream_device_outages does. Batches, clock and alarms stay as they were.
Effect: at 1 GB of input CPU 1767 -> 376 s, shuffle 0.37 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.28 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1974 -> 854 s, shuffle 2.15 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.69 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1726 -> 367 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.28 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 68 -> 69 MB.

@@ -79,12 +79,12 @@ def stop_between_batches(query: StreamingQuery, wait: float = 0.1) -> None:
 
 
 def run_to_parquet(stream: DataFrame, path: str, checkpoint: str,
-                   partition_by: list[str] | None = None) -> None:
+                   partition_by: list[str] | None = None, state_partitions: int | None = None) -> None:
     """Append a stream's rows to Parquet files."""
     writer = stream.writeStream.outputMode("append").format("parquet").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    run_available(writer, checkpoint)
+    run_available(writer, checkpoint, state_partitions)
 
 
 class BatchStore:
