clean_table_grow: store the log by day of arrival, read it once per use

Symptom: Growing the clean table by 17 days of files read 0.14 million lines as 6.49 million rows, and the cost grew with days times lines.
Evidence: Each day's load picked its lines from the whole log by file name, which no Parquet filter can use, and did so more than once.
Fix: The log is first stored in folders by day of arrival, and each load reads only its own folder. Loads, their order and the list of files taken in stay as they were.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1491 -> 789 s, shuffle 0.84 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 13.00 -> 2.03 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5771 -> 2525 s, shuffle 5.04 -> 13.16 GB, spill 0.00 -> 0.00 GB, read 77.94 -> 12.16 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 302 -> 369 MB; with hot keys, at 1 GB of input CPU 1368 -> 789 s, shuffle 0.82 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 13.05 -> 2.03 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -283,8 +283,15 @@ def clean_table_grow(spark: SparkSession, folder: str) -> DataFrame:
     """The clean table grown by each day's new log files, and how late lines fill up the days."""
     lines, lookup = raw_lines(spark, folder), load_lookup(spark, folder)
     table = GrowingTable(spark, new_run_dir(spark, "clean_growing"))
-    for load in sorted(x[0] for x in lines.select(arrival_day()).distinct().collect()):
-        table.take_in(lines.where(arrival_day() == load), lookup)
+    loads = sorted(x[0] for x in lines.select(arrival_day()).distinct().collect())
+    # Stored by day of arrival, so that each load reads its own lines and not the whole log.
+    stored = new_run_dir(spark, "log_by_arrival")
+    by_arrival = lines.withColumn("load_day", arrival_day())
+    by_arrival.hint("rebalance", "load_day").write.partitionBy("load_day").parquet(stored)
+    arrived = spark.read.schema(by_arrival.schema).parquet(stored)
+    for load in loads:
+        # A file name without a day has the load day '', which is stored as null.
+        table.take_in(arrived.where(F.coalesce("load_day", F.lit("")) == load).drop("load_day"), lookup)
     return load_history(table)
 
 

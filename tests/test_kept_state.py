@@ -121,6 +121,17 @@ def test_lines_without_a_file_name_and_repeated_lines_are_taken_in(spark, small)
     assert held() == (["None", "None", "a", "b"], ["None", "None", "a", "a"])
 
 
+def test_each_load_reads_only_its_own_lines(spark, log_folder, monkeypatch):
+    add_log(spark, log_folder, [(line(at(0), 1), "e/access-2024030108.log")] * 3 + [(line(at(0), 2), "no day"), ("short", "e/access-2024030308.log"),
+                                (line(at(0), 1), "e/access-2024030208.log"), (line(at(1440), 1), "e/access-2024030208.log")])
+    plans, take_in = [], GrowingTable.take_in
+    monkeypatch.setattr(GrowingTable, "take_in", lambda self, lines, *a: plans.append(
+        lines._jdf.queryExecution().executedPlan().toString()) or take_in(self, lines, *a))
+    assert sorted(map(tuple, access.clean_table_grow(spark, log_folder).collect())) == [
+        ("", "20240301", 1, 1, 1), ("20240301", "20240301", 1, 3, 4), ("20240302", "20240301", 1, 1, 5), ("20240302", "20240302", 1, 1, 1)]
+    assert len(plans) == 4 and all("PartitionFilters: [(coalesce(load_day" in x for x in plans)
+
+
 # ---------------------------------------------------------------- streams
 
 def test_late_reading_joins_two_periods(spark):
